@@ -63,3 +63,27 @@ def sessionize(
         F.max("_end").alias("session_end"),
         F.sum("_clicks").cast("long").alias("clicks"),
     ).drop("_sid")
+
+
+def merge_intervals(
+    intervals: DataFrame,
+    key: str,
+    gap_seconds: int = 1800,
+    start: str = "session_start",
+    end: str = "session_end",
+    count: str = "clicks",
+) -> DataFrame:
+    """Merge each ``key``'s intervals that overlap or lie at most ``gap_seconds`` apart.
+
+    Used to fold new sessions into stored ones: intervals may overlap (a late
+    click inside a known session) or bridge two sessions. Counts add up.
+    The window runs over one key's sessions, which grow with time, not traffic.
+    """
+    order = Window.partitionBy(key).orderBy(start, end)
+    reach = F.max(F.col(end).cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = intervals.withColumn(
+        "_new", F.when(reach.isNull() | (F.col(start).cast("long") - reach > gap_seconds), 1).otherwise(0)
+    ).withColumn("_gid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return flagged.groupBy(key, "_gid").agg(
+        F.min(start).alias(start), F.max(end).alias(end), F.sum(count).cast("long").alias(count)
+    ).drop("_gid")

@@ -58,11 +58,17 @@ def read_click_stream(
 def read_message_table_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Replay a Parquet message table (Kafka record columns) as a file stream."""
+    """Replay a Parquet message table (Kafka record columns) as a file stream.
+
+    ``path`` may be a single Parquet file or a folder of them; new files
+    dropped into a folder are picked up by later micro-batches.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    # The file stream source wants a folder or a glob; a one-name glob covers a single file too.
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}").select(*MESSAGE_COLUMNS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
