@@ -142,13 +142,21 @@ COPY_KEYS = ["partition", "key", "value", "timestamp"]
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """Messages without producer retries: the first copy of equal (partition, key, value, timestamp).
+    """Messages without producer retries: per group of copies (equal partition, key, value
+    and timestamp), the copy with the smallest offset, all columns unchanged.
 
-    Copies of a message share its partition, and a partition is read in
-    offset order by one task, so the copy kept is the one with the smallest
-    offset. Seen keys live in the state store.
+    A streaming aggregate keeps, per group of copies, the smallest-offset copy
+    seen so far, so the result does not depend on the order in which records
+    arrive; each micro-batch emits the groups it touched (update mode) and
+    the keyed output table holds one row per group.
     """
-    return messages.where(F.col("value").isNotNull()).dropDuplicates(COPY_KEYS)
+    kept = messages.where(F.col("value").isNotNull()).groupBy(*COPY_KEYS).agg(
+        F.min(F.struct("offset", "topic", "timestamp_type")).alias("first")
+    )
+    return kept.select(
+        F.col("first.topic").alias("topic"), "partition", F.col("first.offset").alias("offset"),
+        "timestamp", F.col("first.timestamp_type").alias("timestamp_type"), "key", "value",
+    )
 
 
 # Records far behind their partition --------------------------------------------
