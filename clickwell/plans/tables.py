@@ -43,7 +43,8 @@ class Tables:
         return os.path.join(self.tables_dir, f"{name}.parquet")
 
     def lines(self, name: str) -> DataFrame:
-        return read_line_table(self.spark, self.path(name))
+        # Only the click log is large enough to be worth spreading over the cores.
+        return read_line_table(self.spark, self.path(name), balance=name == HIT_LOG)
 
     def clicks(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Parsed click-log rows; lines with too few fields are left out."""

@@ -7,14 +7,39 @@ and the width check counts tabs instead of splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.functions.text import drop_final_cr, field_count
-from clickwell.schema import CLICK_FIELDS, CLICK_WIDTH
+from clickwell.schema import CLICK_FIELDS, CLICK_WIDTH, NAMED_CLICK_FIELDS
 from clickwell.sources.lines import read_line_table, read_text_lines
 
 
+def field_at(text: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a tab-separated line that has more than ``i`` tabs.
+
+    Cut out by byte search (``substring_index``) without decoding or
+    splitting the whole line.
+    """
+    return F.substring_index(F.substring_index(text, "\t", i + 1), "\t", -1)
+
+
+def click_field_columns(text: str) -> list:
+    """The 178 click fields of a line column as named expressions.
+
+    The named fields, which reports read, are cut out one by one, so a
+    report touches only what it reads; the numbered fields come from one
+    full split of the line, which disappears from plans that do not read
+    any of them and is computed once per line in plans that do.
+    """
+    line = F.col(text)
+    full = F.split(line, "\t", -1)
+    return [
+        (field_at(line, i) if i in NAMED_CLICK_FIELDS else F.get(full, i)).alias(name)
+        for i, name in enumerate(CLICK_FIELDS)
+    ]
+
+
 def _with_width(lines: DataFrame) -> DataFrame:
     text = drop_final_cr(F.col("value"))
     return lines.withColumn("_text", text).withColumn("_fields", field_count("_text"))
@@ -47,11 +72,7 @@ def parse_clicks(
         lines = lines.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
     else:
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    parts = F.split(F.col("_text"), "\t", -1)
-    return lines.select(
-        *[F.get(parts, i).alias(name) for i, name in enumerate(CLICK_FIELDS)],
-        *keep,
-    )
+    return lines.select(*click_field_columns("_text"), *keep)
 
 
 def malformed_click_lines(lines: DataFrame) -> DataFrame:

@@ -15,9 +15,28 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table (``line_id, file_name, line_no, value``)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that Spark cannot split over the cluster's cores.
+
+    A file stored as one Parquet row group (or one gzip file) is read by a
+    single task, and every expression above the scan would run in that task.
+    When the scan has fewer partitions than the default parallelism, the
+    rows are dealt round-robin to that many partitions; a large input,
+    already split into many scan tasks, is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_line_table(spark: SparkSession, path: str, balance: bool = True) -> DataFrame:
+    """Read a Parquet line table (``line_id, file_name, line_no, value``).
+
+    With ``balance`` an unsplittable table is spread over the cores (see ``spread``).
+    """
+    df = spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(df) if balance else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
