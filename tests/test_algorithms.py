@@ -155,3 +155,12 @@ def test_segments_cover_every_visitor(spark):
     rows = segments.collect()
     assert len(rows) == 160
     assert {r["segment"] for r in rows} <= {0, 1, 2}
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from clickwell.plans.ml import dense_ids
+
+    df = spark.createDataFrame([(f"v{i % 37}",) for i in range(500)], "v string").repartition(5)
+    ids = dense_ids(df, "v", "id").collect()
+    assert sorted(r["id"] for r in ids) == list(range(37))
+    assert len({r["v"] for r in ids}) == 37
