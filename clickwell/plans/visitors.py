@@ -10,9 +10,9 @@ from pyspark.sql.utils import AnalysisException
 from clickwell.operators.graph import min_label_components
 from clickwell.plans.facts import click_facts
 from clickwell.plans.oracle_sql import CLICKS_CTE, with_ctes
-from clickwell.plans.tables import HIT_LOG, Tables
+from clickwell.plans.tables import Tables
 from clickwell.session import scratch_path
-from clickwell.sources.clicks import file_date, parse_clicks
+from clickwell.sources.clicks import file_date
 
 PROFILE_COLUMNS = [
     "visitor", "first_seen", "last_seen", "clicks", "sessions", "active_days", "top_product",
@@ -178,11 +178,15 @@ def visitor_profile_upsert_from_tables(
     """
     t = Tables(spark, tables_dir)
     store = ProfileStore(spark, store_path or scratch_path(spark, "visitor_profile_store"))
-    lines = t.lines(HIT_LOG).withColumn("_file_date", file_date("file_name"))
-    dates = [r["_file_date"] for r in lines.select("_file_date").distinct().collect()]
-    for date in sorted((d for d in dates if d is not None), reverse=True):
-        day_lines = lines.where(F.col("_file_date") == F.lit(date)).drop("_file_date")
-        store.merge(parse_clicks(day_lines, on_malformed="drop"), date)
+    # The log is parsed once; each run then takes one file date of it, as a
+    # daily job reading only that date's files would.
+    clicks = t.clicks(keep=("file_name",)).withColumn("_file_date", file_date("file_name")).persist()
+    try:
+        dates = [r["_file_date"] for r in clicks.select("_file_date").distinct().collect()]
+        for date in sorted((d for d in dates if d is not None), reverse=True):
+            store.merge(clicks.where(F.col("_file_date") == F.lit(date)), date)
+    finally:
+        clicks.unpersist()
     return store.profile()
 
 
