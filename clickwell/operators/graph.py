@@ -20,7 +20,7 @@ CHECKPOINT_EVERY = 8
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-6,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank over an undirected weighted graph given as ``src, dst, weight`` rows.
@@ -28,11 +28,13 @@ def pagerank(
     A node passes its rank to its neighbours in proportion to edge weight:
     r(v) = (1 - d) / n + d * sum_u r(u) * w(u, v) / W(u). Nodes are those
     with at least one edge, so no rank leaks and ranks sum to 1. Iterates
-    until the largest change is below ``tolerance``. Returns ``node, rank``.
+    until no rank changes by more than ``tolerance`` of itself between
+    checks. Returns ``node, rank``.
     """
     spark = edges.sparkSession
     work_dir(spark)
-    both = edges.select("src", "dst", "weight").unionByName(
+    edges = edges.select("src", "dst", "weight").checkpoint()
+    both = edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
@@ -64,7 +66,7 @@ def pagerank(
             old = F.broadcast(ranks) if small else ranks
             delta = (
                 new_ranks.join(old.withColumnRenamed("rank", "_old"), "node")
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
+                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("d"))
                 .first()["d"]
             )
             ranks = new_ranks
