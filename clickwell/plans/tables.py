@@ -17,7 +17,7 @@ from clickwell.functions.dates import resolve_as_of
 from clickwell.session import use_utc
 from clickwell.sources.clicks import parse_clicks
 from clickwell.sources.dimensions import catalog_dimension, visitor_dimension
-from clickwell.sources.lines import read_line_table
+from clickwell.sources.lines import read_line_table, spread
 from clickwell.sources.stream import (
     MESSAGE_COLUMNS,
     parse_click_stream,
@@ -60,7 +60,7 @@ class Tables:
 
     def messages(self) -> DataFrame:
         """The stored message table as a batch DataFrame."""
-        return self.spark.read.parquet(self.path(HIT_MESSAGES)).select(*MESSAGE_COLUMNS)
+        return spread(self.spark.read.parquet(self.path(HIT_MESSAGES)).select(*MESSAGE_COLUMNS))
 
     def message_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The stored message table replayed as a stream."""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from clickwell.functions.text import field_count, java_trim
 from clickwell.schema import CLICK_FIELDS, CLICK_WIDTH
+from clickwell.sources.clicks import click_field_columns
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -103,11 +104,10 @@ def parse_click_stream(
         decoded = decoded.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
     else:
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    parts = F.split(F.col("line"), "\t", -1)
     last = CLICK_WIDTH - 1
     fields = [
-        (F.get(parts, i) if i == last else java_trim(F.get(parts, i))).alias(name)
-        for i, name in enumerate(CLICK_FIELDS)
+        (column if i == last else java_trim(column)).alias(name)
+        for i, (name, column) in enumerate(zip(CLICK_FIELDS, click_field_columns("line")))
     ]
     return decoded.select(*fields, *keep)
 
