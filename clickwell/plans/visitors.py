@@ -85,11 +85,12 @@ class ProfileStore:
     Beside the profile it stores the mergeable state the profile is computed
     from, one partition per merged file date: per (visitor, product) click
     counts and first/last times, and the (visitor, session) and
-    (visitor, day) pairs. Merging a date overwrites that date's partition,
-    so merging it again changes nothing; the profile is then rebuilt from
-    all partitions, so after every date is merged, in any order, it equals
-    ``visitor_profile`` over all clicks at once. Which dates are merged is
-    read from the partitions present.
+    (visitor, day) pairs. The partitions present record which dates are
+    merged, and merging one of them again is a no-op. After a merge the
+    profile is rebuilt from all partitions, so once every date is merged, in
+    any order, it equals ``visitor_profile`` over all clicks at once. A merge
+    interrupted before its profile rebuild is finished by merging the next
+    date (or by ``rebuild``).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -113,8 +114,17 @@ class ProfileStore:
     def profile(self) -> DataFrame:
         return self.spark.read.parquet(self.profile_path).select(*PROFILE_COLUMNS)
 
-    def merge(self, clicks: DataFrame, date) -> None:
-        """Merge the clicks of one file date into the state and rebuild the profile."""
+    def rebuild(self) -> None:
+        """Recompute the stored profile from the merged state."""
+        self._write_profile()
+
+    def merge(self, clicks: DataFrame, date) -> bool:
+        """Merge the clicks of one file date into the state and rebuild the profile.
+
+        Returns False, changing nothing, when that date is merged already.
+        """
+        if date in self.merged_dates():
+            return False
         products, sessions, days = _profile_state(clicks)
         delta = (
             products.select("visitor", F.lit("p").alias("kind"), F.col("productUrl").alias("item"), "n", "t0", "t1")
@@ -130,6 +140,10 @@ class ProfileStore:
             ))
         )
         delta.write.mode("overwrite").parquet(f"{self.state_path}/file_date={date.isoformat()}")
+        self._write_profile()
+        return True
+
+    def _write_profile(self) -> None:
         state = self._state()
         merged_products = (
             state.where(F.col("kind") == "p")

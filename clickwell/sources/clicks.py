@@ -90,12 +90,16 @@ def read_clicks(
     on_malformed: str = "fail",
     text: bool = False,
     keep: tuple[str, ...] = (),
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Scan a click log: a Parquet line table, or text files (``text=True``).
 
-    No header is removed from click logs.
+    No header is removed from click logs. With ``on_malformed="drop"`` and a
+    ``quarantine_path``, the dropped lines are appended there first.
     """
     lines = read_text_lines(spark, path) if text else read_line_table(spark, path)
+    if on_malformed == "drop" and quarantine_path:
+        malformed_click_lines(lines).write.mode("append").parquet(quarantine_path)
     return parse_clicks(lines, on_malformed=on_malformed, keep=keep)
 
 

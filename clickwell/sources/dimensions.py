@@ -119,6 +119,12 @@ def malformed_catalog_lines(lines: DataFrame, header: str | None = None) -> Data
     )
 
 
+def quarantine(rejected: DataFrame, path: str | None) -> None:
+    """Append rejected lines (with their field counts) to a quarantine folder, if one is given."""
+    if path:
+        rejected.write.mode("append").parquet(path)
+
+
 def read_users(
     spark: SparkSession,
     path: str,
@@ -126,15 +132,22 @@ def read_users(
     on_malformed: str = "fail",
     header: str | None = None,
     text: bool = False,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Scan a visitor file set (a Parquet line table, or text files with ``text=True``)."""
+    """Scan a visitor file set (a Parquet line table, or text files with ``text=True``).
+
+    With ``on_malformed="drop"`` and a ``quarantine_path``, the dropped lines
+    are appended there before the dimension is returned.
+    """
     if text:
         from clickwell.sources.lines import header_of_text_files
 
         lines = read_text_lines(spark, path)
         header = header if header is not None else header_of_text_files(spark, path)
     else:
-        lines = read_line_table(spark, path)
+        lines = read_line_table(spark, path, balance=False)
+    if on_malformed == "drop":
+        quarantine(malformed_visitor_lines(lines, header), quarantine_path)
     return visitor_dimension(lines, as_of=as_of, on_malformed=on_malformed, header=header)
 
 
@@ -144,13 +157,20 @@ def read_products(
     on_malformed: str = "fail",
     header: str | None = None,
     text: bool = False,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Scan a product catalog (a Parquet line table, or text files with ``text=True``)."""
+    """Scan a product catalog (a Parquet line table, or text files with ``text=True``).
+
+    With ``on_malformed="drop"`` and a ``quarantine_path``, the dropped lines
+    are appended there before the dimension is returned.
+    """
     if text:
         from clickwell.sources.lines import header_of_text_files
 
         lines = read_text_lines(spark, path)
         header = header if header is not None else header_of_text_files(spark, path)
     else:
-        lines = read_line_table(spark, path)
+        lines = read_line_table(spark, path, balance=False)
+    if on_malformed == "drop":
+        quarantine(malformed_catalog_lines(lines, header), quarantine_path)
     return catalog_dimension(lines, on_malformed=on_malformed, header=header)

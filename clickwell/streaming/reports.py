@@ -147,8 +147,9 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 
     A streaming aggregate keeps, per group of copies, the smallest-offset copy
     seen so far, so the result does not depend on the order in which records
-    arrive; each micro-batch emits the groups it touched (update mode) and
-    the keyed output table holds one row per group.
+    arrive within a micro-batch; each micro-batch emits the groups it touched
+    (update mode), and ``append_new_writer`` appends only groups not written
+    before, so a later retry of a kept message is not emitted again.
     """
     kept = messages.where(F.col("value").isNotNull()).groupBy(*COPY_KEYS).agg(
         F.min(F.struct("offset", "topic", "timestamp_type")).alias("first")

@@ -69,3 +69,21 @@ def test_run_batch_fails_on_a_short_line(spark, text_inputs):
                      {"index": "clicks", "path": f"{root}/bulk3"}, as_of="2024-02-01",
                      on_malformed="drop")
     assert rows.count() == 7
+
+
+def test_dropped_lines_go_to_quarantine(spark, text_inputs):
+    from clickwell.sources import read_clicks, read_products, read_users
+
+    root = text_inputs
+    _write(f"{root}/hits/dt=2025-11-03/c0.tsv", fixture_click_lines()[9:])
+    _write(f"{root}/catalog/more.tsv", ["url\tcategory", "/e\t"])
+    bad = f"{root}/quarantine"
+    users = read_users(spark, f"{root}/visitors", as_of="2024-02-01", on_malformed="drop", text=True,
+                       quarantine_path=f"{bad}/visitors")
+    products = read_products(spark, f"{root}/catalog", on_malformed="drop", text=True,
+                             quarantine_path=f"{bad}/catalog")
+    clicks = read_clicks(spark, f"{root}/hits", on_malformed="drop", text=True, quarantine_path=f"{bad}/hits")
+    assert users.count() == 5 and products.count() == 4 and clicks.count() == 9
+    rejected = spark.read.parquet(f"{bad}/hits").collect()
+    assert [r["fields"] for r in rejected] == [177]
+    assert [r["value"] for r in spark.read.parquet(f"{bad}/catalog").collect()] == ["/e\t"]

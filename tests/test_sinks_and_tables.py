@@ -79,9 +79,11 @@ def test_profile_merge_is_order_free_and_idempotent(spark):
     expected = sorted(tuple(r) for r in visitor_profile(parse_clicks(lines)).collect())
     dates = [dt.date(2025, 11, d) for d in (3, 1, 2, 1)]
     store = ProfileStore(spark, tempfile.mkdtemp(prefix="profile-"))
+    merged = []
     for date in dates:
         day = lines.where(F.col("file_name").contains(date.isoformat()))
-        store.merge(parse_clicks(day), date)
+        merged.append(store.merge(parse_clicks(day), date))
+    assert merged == [True, True, True, False]
     assert store.merged_dates() == {dt.date(2025, 11, d) for d in (1, 2, 3)}
     assert sorted(tuple(r) for r in store.profile().collect()) == expected
 
