@@ -15,6 +15,7 @@ from clickwell.plans.oracle_sql import (
 )
 from clickwell.plans.tables import Tables
 from clickwell.session import scratch_path
+from clickwell.sinks.tables import read_current, write_version
 
 VISITOR_DIMENSION_SQL = with_ctes(VISITORS_CTE) + "SELECT uId, birth_dt, gender_cd, age FROM visitors"
 
@@ -42,9 +43,9 @@ SELECT uId, birth_dt, gender_cd, age, file_name, line_no FROM (
   FROM visitors) WHERE rn = 1"""
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing the previous version."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> int:
+    """Store ``df`` as the new current version of the table at ``path`` (see ``sinks.tables``)."""
+    return write_version(df, path)
 
 
 def duplicate_visitor_keys(visitors: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def visitor_dedup_latest_from_tables(
     t = Tables(spark, tables_dir)
     path = table_path or scratch_path(spark, "visitor_dedup_latest")
     write_table(visitor_dedup_latest(t.visitors(keep=("file_name", "line_no"))), path)
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 def duplicate_visitor_keys_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,11 +48,8 @@ WHERE rank <= 10"""
 
 def unmatched_product_urls(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Click product URLs (exact) that match no catalog URL, with their click counts."""
-    return (
-        clicks.join(catalog_urls(catalog), F.col("productUrl") == F.col("url"), "left_anti")
-        .groupBy("productUrl")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+    per_url = clicks.groupBy("productUrl").agg(F.count(F.lit(1)).alias("clicks"))
+    return per_url.join(catalog_urls(catalog), F.col("productUrl") == F.col("url"), "left_anti")
 
 
 UNMATCHED_PRODUCT_URLS_SQL = with_ctes(CLICKS_CTE, CATALOG_CTE) + """

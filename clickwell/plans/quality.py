@@ -10,7 +10,7 @@ from clickwell.operators.joins import bounded_broadcast
 from clickwell.plans.oracle_sql import CATALOG_CTE, CLICKS_CTE, VISITORS_CTE, with_ctes
 from clickwell.plans.tables import CATALOG_LINES, HIT_LOG, HIT_MESSAGES, VISITOR_LINES, Tables
 from clickwell.schema import CLICK_WIDTH
-from clickwell.sources.clicks import file_date, malformed_click_lines
+from clickwell.sources.clicks import field_at, file_date, malformed_click_lines
 from clickwell.sources.dimensions import malformed_catalog_lines, malformed_visitor_lines
 from clickwell.sources.stream import malformed_messages
 
@@ -88,29 +88,35 @@ def enrichment_reconciliation(
     accounted for without building the multiplied rows.
     """
     text = drop_final_cr(F.col("value"))
-    parts = F.split(text, "\t", -1)
     lines = hit_lines.select(
         file_date("file_name").alias("file_date"),
         (field_count(text) >= CLICK_WIDTH).alias("ok"),
-        F.get(parts, 12).alias("productUrl"),
-        remove_braces(F.get(parts, 13)).alias("visitor_key"),
+        field_at(text, 12).alias("productUrl"),
+        remove_braces(field_at(text, 13)).alias("visitor_key"),
+    )
+    # Clicks collapse to one row per (date, product, visitor) before any join,
+    # so a visitor or product with a huge share of clicks is one row per date.
+    keyed = lines.groupBy("file_date", "ok", "productUrl", "visitor_key").agg(
+        F.count(F.lit(1)).alias("n")
     )
     product_counts = bounded_broadcast(
         catalog.groupBy("url").agg(F.count(F.lit(1)).alias("n_products"))
     )
     visitor_counts = visitors.groupBy("uId").agg(F.count(F.lit(1)).alias("n_visitors"))
     joined = (
-        lines.join(product_counts, F.col("ok") & (F.col("productUrl") == F.col("url")), "left")
+        keyed.join(product_counts, F.col("ok") & (F.col("productUrl") == F.col("url")), "left")
         .join(visitor_counts, F.col("n_products").isNotNull() & (F.col("visitor_key") == F.col("uId")), "left")
     )
+    n = F.col("n")
     return joined.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~F.col("ok")).alias("malformed"),
-        F.count_if(F.col("ok")).alias("parsed"),
-        F.count_if(F.col("ok") & F.col("n_products").isNull()).alias("no_product"),
-        F.count_if(F.col("n_products").isNotNull() & F.col("n_visitors").isNull()).alias("no_visitor"),
-        F.coalesce(F.sum(F.col("n_products") * F.col("n_visitors")), F.lit(0)).cast("long").alias("enriched_rows"),
-    )
+        F.sum(n).alias("lines"),
+        F.sum(F.when(~F.col("ok"), n).otherwise(0)).alias("malformed"),
+        F.sum(F.when(F.col("ok"), n).otherwise(0)).alias("parsed"),
+        F.sum(F.when(F.col("ok") & F.col("n_products").isNull(), n).otherwise(0)).alias("no_product"),
+        F.sum(F.when(F.col("n_products").isNotNull() & F.col("n_visitors").isNull(), n).otherwise(0)).alias("no_visitor"),
+        F.coalesce(F.sum(n * F.col("n_products") * F.col("n_visitors")), F.lit(0)).cast("long").alias("enriched_rows"),
+    ).select("file_date", *[F.col(c).cast("long").alias(c) for c in
+                            ("lines", "malformed", "parsed", "no_product", "no_visitor", "enriched_rows")])
 
 
 ENRICHMENT_RECONCILIATION_SQL = with_ctes(CLICKS_CTE, CATALOG_CTE, VISITORS_CTE) + """
@@ -163,12 +169,9 @@ def unmatched_visitor_ids(clicks: DataFrame, catalog: DataFrame, visitors: DataF
     urls = bounded_broadcast(catalog.select("url").distinct())
     matched = clicks.join(urls, F.col("productUrl") == F.col("url"), "left_semi")
     ids = visitors.select("uId").distinct()
-    return (
-        matched.select(remove_braces("swId").alias("swId"))
-        .join(ids, F.col("swId") == F.col("uId"), "left_anti")
-        .groupBy("swId")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+    # Counting per id before the anti join sends one row per id, not per click, through it.
+    per_id = matched.groupBy(remove_braces("swId").alias("swId")).agg(F.count(F.lit(1)).alias("clicks"))
+    return per_id.join(ids, F.col("swId") == F.col("uId"), "left_anti")
 
 
 UNMATCHED_VISITOR_IDS_SQL = with_ctes(CLICKS_CTE, CATALOG_CTE, VISITORS_CTE) + """

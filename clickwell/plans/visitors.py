@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from clickwell.plans.facts import click_facts
 from clickwell.plans.oracle_sql import CLICKS_CTE, with_ctes
 from clickwell.plans.tables import Tables
 from clickwell.session import scratch_path
+from clickwell.sinks.tables import partition_values, read_current, write_version
 from clickwell.sources.clicks import file_date
 
 PROFILE_COLUMNS = [
@@ -74,9 +77,9 @@ SELECT v.visitor, min(t) AS first_seen, max(t) AS last_seen, count(*) AS clicks,
 FROM v JOIN tp ON v.visitor = tp.visitor GROUP BY v.visitor, tp.top_product"""
 
 
-def write_profile(profile: DataFrame, path: str) -> None:
-    """Store the profile table at ``path``, replacing the previous one."""
-    profile.write.mode("overwrite").parquet(path)
+def write_profile(profile: DataFrame, path: str) -> int:
+    """Store the profile as the new current version of the table at ``path``."""
+    return write_version(profile, path)
 
 
 class ProfileStore:
@@ -106,13 +109,10 @@ class ProfileStore:
             return None
 
     def merged_dates(self) -> set:
-        state = self._state()
-        if state is None:
-            return set()
-        return {r["file_date"] for r in state.select("file_date").distinct().collect()}
+        return {dt.date.fromisoformat(v) for v in partition_values(self.spark, self.state_path, "file_date")}
 
     def profile(self) -> DataFrame:
-        return self.spark.read.parquet(self.profile_path).select(*PROFILE_COLUMNS)
+        return read_current(self.spark, self.profile_path).select(*PROFILE_COLUMNS)
 
     def rebuild(self) -> None:
         """Recompute the stored profile from the merged state."""
@@ -139,7 +139,7 @@ class ProfileStore:
                 F.lit(None).cast("timestamp").alias("t1"),
             ))
         )
-        delta.write.mode("overwrite").parquet(f"{self.state_path}/file_date={date.isoformat()}")
+        delta.write.mode("errorifexists").parquet(f"{self.state_path}/file_date={date.isoformat()}")
         self._write_profile()
         return True
 
@@ -179,7 +179,7 @@ def visitor_profile_from_tables(
     """Build the visitor profile, store it as a table and read it back."""
     path = table_path or scratch_path(spark, "visitor_profile")
     write_profile(visitor_profile(Tables(spark, tables_dir).clicks()), path)
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 def visitor_profile_upsert_from_tables(

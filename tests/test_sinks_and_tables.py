@@ -8,6 +8,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import PRODUCT_LINES, USER_LINES, click_line, fixture_click_lines, line_df
@@ -15,6 +16,7 @@ from clickwell.plans.dimensions import visitor_dedup_latest, write_table
 from clickwell.plans.enrichment import batch_enrichment, batch_index_documents
 from clickwell.plans.visitors import ProfileStore, visitor_profile
 from clickwell.sinks.files import compact_json
+from clickwell.sinks.tables import read_current
 from clickwell.sinks.index import read_bulk_files, write_bulk_files
 from clickwell.sources import catalog_dimension, parse_clicks, visitor_dimension
 
@@ -57,6 +59,10 @@ def test_compaction_keeps_every_line(spark):
     parts = [f for f in os.listdir(dst) if f.startswith("part-") and os.path.getsize(os.path.join(dst, f)) > 0]
     assert len(parts) == 2
     assert sorted(os.listdir(src)) == listing
+    with pytest.raises(Exception):
+        compact_json(spark, src, dst, num_files=1)
+    again = compact_json(spark, src, dst, num_files=1, replace=True)
+    assert sorted(r["value"] for r in again.collect()) == before
 
 
 def _profile_lines():
@@ -94,6 +100,6 @@ def test_dedup_latest_table_is_replaced(spark):
     latest = {r["uId"]: r for r in visitor_dedup_latest(users).collect()}
     assert latest["U1"]["birth_dt"] == "09-Apr-84" and latest["u1"]["gender_cd"] == "F"
     path = tempfile.mkdtemp(prefix="dim-") + "/visitors"
-    write_table(visitor_dedup_latest(users), path)
-    write_table(visitor_dedup_latest(users), path)
-    assert spark.read.parquet(path).count() == len(latest)
+    assert write_table(visitor_dedup_latest(users).limit(1), path) == 0
+    assert write_table(visitor_dedup_latest(users), path) == 1
+    assert read_current(spark, path).count() == len(latest)
