@@ -22,38 +22,47 @@ PROFILE_COLUMNS = [
 ]
 
 
-def _profile_state(clicks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Mergeable pieces of the profile: per (visitor, product) counts and times, sessions, days."""
+PRODUCT, SESSION, DAY = "p", "s", "d"
+
+
+def profile_state(clicks: DataFrame) -> DataFrame:
+    """The mergeable pieces of the profile as one keyed table.
+
+    One row per (visitor, kind, item): kind 'p' is a product URL with its
+    click count and first/last time, 's' a trimmed session id, 'd' an active
+    day. Each click contributes one row of each kind; one aggregate, combined
+    in every task before its shuffle, reduces them.
+    """
     facts = click_facts(clicks).where(F.col("visitor").isNotNull())
-    products = facts.groupBy("visitor", "productUrl").agg(
-        F.count(F.lit(1)).alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1")
+    session = F.trim("sessionId")
+    items = F.array(
+        F.struct(F.lit(PRODUCT).alias("kind"), F.col("productUrl").alias("item")),
+        F.struct(F.lit(SESSION).alias("kind"), F.when(session != "", session).alias("item")),
+        F.struct(F.lit(DAY).alias("kind"), F.col("day").cast("string").alias("item")),
     )
-    sessions = (
-        facts.select("visitor", F.trim("sessionId").alias("sessionId"))
-        .where(F.col("sessionId") != "")
-        .distinct()
-    )
-    days = facts.select("visitor", "day").distinct()
-    return products, sessions, days
+    exploded = facts.select("visitor", "t", F.explode(items).alias("e")).where(F.col("e.item").isNotNull())
+    return merge_state(exploded.select("visitor", "e.kind", "e.item", F.lit(1).cast("long").alias("n"),
+                                       F.col("t").alias("t0"), F.col("t").alias("t1")))
 
 
-def _profile_from_state(products: DataFrame, sessions: DataFrame, days: DataFrame) -> DataFrame:
-    per_visitor = products.groupBy("visitor").agg(
-        F.min("t0").alias("first_seen"),
-        F.max("t1").alias("last_seen"),
-        F.sum("n").cast("long").alias("clicks"),
-        F.min(F.struct((-F.col("n")).alias("k"), F.col("productUrl").alias("p"))).getField("p").alias("top_product"),
+def merge_state(state: DataFrame) -> DataFrame:
+    """Combine state rows of the same (visitor, kind, item): counts add, times widen."""
+    return state.groupBy("visitor", "kind", "item").agg(
+        F.sum("n").alias("n"), F.min("t0").alias("t0"), F.max("t1").alias("t1")
     )
-    session_counts = sessions.groupBy("visitor").agg(F.count(F.lit(1)).alias("sessions"))
-    day_counts = days.groupBy("visitor").agg(F.count(F.lit(1)).cast("int").alias("active_days"))
-    return (
-        per_visitor.join(session_counts, "visitor", "left")
-        .join(day_counts, "visitor")
-        .select(
-            "visitor", "first_seen", "last_seen", "clicks",
-            F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-            "active_days", "top_product",
-        )
+
+
+def profile_from_state(state: DataFrame) -> DataFrame:
+    """One profile row per visitor from merged state rows, in a single aggregate."""
+    is_product = F.col("kind") == PRODUCT
+    return state.groupBy("visitor").agg(
+        F.min(F.when(is_product, F.col("t0"))).alias("first_seen"),
+        F.max(F.when(is_product, F.col("t1"))).alias("last_seen"),
+        F.sum(F.when(is_product, F.col("n"))).cast("long").alias("clicks"),
+        F.count_if(F.col("kind") == SESSION).alias("sessions"),
+        F.count_if(F.col("kind") == DAY).cast("int").alias("active_days"),
+        F.min(F.when(is_product, F.struct((-F.col("n")).alias("k"), F.col("item").alias("p"))))
+        .getField("p").alias("top_product"),
     )
 
 
@@ -64,7 +73,7 @@ def visitor_profile(clicks: DataFrame) -> DataFrame:
     chosen by an aggregate over (visitor, product) counts, so a visitor with
     a huge history is reduced in every task before the shuffle.
     """
-    return _profile_from_state(*_profile_state(clicks))
+    return profile_from_state(profile_state(clicks))
 
 
 VISITOR_PROFILE_SQL = with_ctes(CLICKS_CTE) + """
@@ -125,36 +134,14 @@ class ProfileStore:
         """
         if date in self.merged_dates():
             return False
-        products, sessions, days = _profile_state(clicks)
-        delta = (
-            products.select("visitor", F.lit("p").alias("kind"), F.col("productUrl").alias("item"), "n", "t0", "t1")
-            .unionByName(sessions.select(
-                "visitor", F.lit("s").alias("kind"), F.col("sessionId").alias("item"),
-                F.lit(None).cast("long").alias("n"), F.lit(None).cast("timestamp").alias("t0"),
-                F.lit(None).cast("timestamp").alias("t1"),
-            ))
-            .unionByName(days.select(
-                "visitor", F.lit("d").alias("kind"), F.col("day").cast("string").alias("item"),
-                F.lit(None).cast("long").alias("n"), F.lit(None).cast("timestamp").alias("t0"),
-                F.lit(None).cast("timestamp").alias("t1"),
-            ))
-        )
+        delta = profile_state(clicks)
         delta.write.mode("errorifexists").parquet(f"{self.state_path}/file_date={date.isoformat()}")
         self._write_profile()
         return True
 
     def _write_profile(self) -> None:
-        state = self._state()
-        merged_products = (
-            state.where(F.col("kind") == "p")
-            .groupBy("visitor", F.col("item").alias("productUrl"))
-            .agg(F.sum("n").alias("n"), F.min("t0").alias("t0"), F.max("t1").alias("t1"))
-        )
-        merged_sessions = state.where(F.col("kind") == "s").select("visitor", "item").distinct()
-        merged_days = state.where(F.col("kind") == "d").select("visitor", "item").distinct()
-        write_profile(
-            _profile_from_state(merged_products, merged_sessions, merged_days), self.profile_path
-        )
+        state = self._state().drop("file_date")
+        write_profile(profile_from_state(merge_state(state)), self.profile_path)
 
 
 def visitor_identity_components(clicks: DataFrame) -> DataFrame:
