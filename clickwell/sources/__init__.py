@@ -8,6 +8,7 @@ from clickwell.sources.dimensions import (
     read_products,
     read_users,
     visitor_dimension,
+    with_age,
 )
 from clickwell.sources.clicks import (
     malformed_click_lines,
@@ -41,4 +42,5 @@ __all__ = [
     "read_text_lines",
     "read_users",
     "visitor_dimension",
+    "with_age",
 ]

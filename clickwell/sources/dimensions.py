@@ -69,11 +69,13 @@ def visitor_dimension(
         F.get(parts, 2).alias("gender_cd"),
         *keep,
     ).where(~F.col("uId").isin(*PLACEHOLDER_IDS))
-    return users.select(
-        "uId", "birth_dt", "gender_cd",
-        age_in_years(parse_birth_date("birth_dt", as_of), as_of).alias("age"),
-        *keep,
-    )
+    return with_age(users, as_of).select("uId", "birth_dt", "gender_cd", "age", *keep)
+
+
+def with_age(users: DataFrame, as_of: dt.date | str | None = None, birth_col: str = "birth_dt") -> DataFrame:
+    """Add ``age``: whole 365-day years from the birth date to ``as_of`` (default: today, fixed once)."""
+    as_of = resolve_as_of(as_of)
+    return users.withColumn("age", age_in_years(parse_birth_date(birth_col, as_of), as_of))
 
 
 def malformed_visitor_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
