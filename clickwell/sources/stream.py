@@ -53,7 +53,8 @@ def read_click_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*MESSAGE_COLUMNS)
+    # The Kafka source names the column timestampType.
+    return reader.load().withColumnRenamed("timestampType", "timestamp_type").select(*MESSAGE_COLUMNS)
 
 
 def read_message_table_stream(
