@@ -20,7 +20,7 @@ CHECKPOINT_EVERY = 8
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank over an undirected weighted graph given as ``src, dst, weight`` rows.
@@ -43,13 +43,17 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
         .persist()
     )
-    nodes = directed.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    # Start from the weighted degree share: on an undirected graph that is the
+    # undamped fixed point, so few iterations remain to reach the damped one.
+    totals = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first()
+    n = totals["n"]
     if n == 0:
         directed.unpersist()
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return out_weight.select(F.col("src").alias("node"), F.lit(None).cast("double").alias("rank"))
     small = n <= DEFAULT_BROADCAST_ROWS
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = out_weight.select(
+        F.col("src").alias("node"), (F.col("_w") / F.lit(float(totals["w"]))).alias("rank")
+    ).checkpoint()
     base = (1.0 - damping) / n
     for iteration in range(1, max_iterations + 1):
         side = F.broadcast(ranks) if small else ranks
