@@ -263,3 +263,62 @@ __all__ = [
     "visitor_sessions_writer",
     "parse_click_stream",
 ]
+
+
+# Inactivity sessions in the state store ----------------------------------------
+
+SESSION_OUTPUT = "visitor string, session_start timestamp, session_end timestamp, clicks long"
+SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
+
+
+def _merge_sessions(gap_seconds: int):
+    import numpy as np
+    import pandas as pd
+
+    def merge(key, batches, state):
+        (visitor,) = key
+        times = np.concatenate([b["ts"].to_numpy(dtype="int64") for b in batches])
+        if state.exists:
+            starts, ends, counts = (np.asarray(x, dtype="int64") for x in state.get)
+        else:
+            starts = ends = counts = np.empty(0, dtype="int64")
+        starts = np.concatenate([starts, times])
+        ends = np.concatenate([ends, times])
+        counts = np.concatenate([counts, np.ones(len(times), dtype="int64")])
+        order = np.lexsort((ends, starts))
+        starts, ends, counts = starts[order], ends[order], counts[order]
+        reach = np.maximum.accumulate(ends)
+        new = np.ones(len(starts), dtype=bool)
+        new[1:] = starts[1:] - reach[:-1] > gap_seconds * 1_000_000
+        merged_starts = starts[new]
+        merged_ends = np.maximum.reduceat(ends, np.flatnonzero(new))
+        merged_counts = np.add.reduceat(counts, np.flatnonzero(new))
+        state.update((merged_starts.tolist(), merged_ends.tolist(), merged_counts.tolist()))
+        yield pd.DataFrame({
+            "visitor": visitor,
+            "session_start": pd.to_datetime(merged_starts, unit="us", utc=True),
+            "session_end": pd.to_datetime(merged_ends, unit="us", utc=True),
+            "clicks": merged_counts,
+        })
+
+    return merge
+
+
+def stateful_visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per-visitor inactivity sessions kept in the state store (update mode).
+
+    Each visitor's sessions are state (start, end and count arrays); a
+    micro-batch merges the visitor's new click times into them with
+    vectorised interval merging, so late clicks can extend a session or
+    bridge two, and emits the visitor's current session list. State is
+    looked up per touched visitor, so a micro-batch costs what it touches.
+    """
+    facts = _stream_facts(clicks).where(F.col("visitor").isNotNull())
+    return facts.select("visitor", F.unix_micros("t").alias("ts")).groupBy("visitor").applyInPandasWithState(
+        _merge_sessions(gap_seconds), SESSION_OUTPUT, SESSION_STATE, "update", "NoTimeout"
+    )
+
+
+def sessions_writer(table: str):
+    """``foreachBatch`` function storing each batch's session lists; see ``current_sessions``."""
+    return upsert_writer(table)
