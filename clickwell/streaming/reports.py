@@ -322,3 +322,50 @@ def stateful_visitor_sessions(clicks: DataFrame, gap_seconds: int = 1800) -> Dat
 def sessions_writer(table: str):
     """``foreachBatch`` function storing each batch's session lists; see ``current_sessions``."""
     return upsert_writer(table)
+
+
+# Records far behind their partition, with the running maximum in the state store
+
+LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lag_ms long"
+LATE_STATE = "max_us long"
+
+
+def _flag_late(late_after_ms: int):
+    import numpy as np
+    import pandas as pd
+
+    def flag(key, batches, state):
+        batch = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+        micros = batch["us"].to_numpy(dtype="int64")
+        ahead = np.maximum.accumulate(micros)
+        previous = np.empty(len(micros), dtype="float64")
+        previous[0] = np.nan
+        previous[1:] = ahead[:-1]
+        if state.exists:
+            previous = np.fmax(previous, float(state.get[0]))
+            state.update((int(max(state.get[0], micros.max())),))
+        else:
+            state.update((int(micros.max()),))
+        lag_ms = (previous - micros) / 1000.0
+        late = lag_ms > late_after_ms
+        yield pd.DataFrame({
+            "partition": batch["partition"].to_numpy()[late],
+            "offset": batch["offset"].to_numpy()[late],
+            "timestamp": pd.to_datetime(micros[late], unit="us", utc=True),
+            "lag_ms": np.floor(lag_ms[late]).astype("int64"),
+        })
+
+    return flag
+
+
+def stateful_late_records(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Records more than ``late_after_ms`` behind the newest earlier record of their partition.
+
+    The running maximum timestamp of each stream partition is state; a
+    micro-batch orders each partition's new records by offset and compares
+    each with the maximum before it. One state row per partition.
+    """
+    records = messages.select("partition", "offset", F.unix_micros("timestamp").alias("us"))
+    return records.groupBy("partition").applyInPandasWithState(
+        _flag_late(late_after_ms), LATE_OUTPUT, LATE_STATE, "append", "NoTimeout"
+    )
