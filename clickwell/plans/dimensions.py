@@ -97,10 +97,12 @@ FROM visitors GROUP BY 1, 2"""
 
 
 def visitor_dimension_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor dimension, over the input tables in ``tables_dir``."""
     return Tables(spark, tables_dir).visitors()
 
 
 def catalog_dimension_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog dimension, over the input tables in ``tables_dir``."""
     return Tables(spark, tables_dir).catalog()
 
 
@@ -115,12 +117,15 @@ def visitor_dedup_latest_from_tables(
 
 
 def duplicate_visitor_keys_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor ids on more than one line, with the number of distinct (birth_dt, gender_cd) pairs, over the input tables in ``tables_dir``."""
     return duplicate_visitor_keys(Tables(spark, tables_dir).visitors())
 
 
 def duplicate_catalog_keys_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product URLs listed more than once, with their sorted distinct categories, over the input tables in ``tables_dir``."""
     return duplicate_catalog_keys(Tables(spark, tables_dir).catalog())
 
 
 def age_band_distribution_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor rows per age band and normalised gender (repeated ids count each time), over the input tables in ``tables_dir``."""
     return age_band_distribution(Tables(spark, tables_dir).visitors())

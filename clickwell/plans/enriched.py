@@ -150,25 +150,31 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_views_hourly_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and category: enriched views and distinct visitor ids (``''`` not counted), over the input tables in ``tables_dir``."""
     return category_views_hourly(_enriched(spark, tables_dir))
 
 
 def demographics_cube_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views by category, gender and age band with every subtotal (NULL means all values), over the input tables in ``tables_dir``."""
     return demographics_cube(_enriched(spark, tables_dir))
 
 
 def category_views_by_country_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country (trimmed, lower-cased) and category: views and share of the country's views, over the input tables in ``tables_dir``."""
     return category_views_by_country(_enriched(spark, tables_dir))
 
 
 def approx_visitors_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: distinct non-empty visitor ids, estimated with HyperLogLog++, over the input tables in ``tables_dir``."""
     return approx_visitors_by_category(_enriched(spark, tables_dir))
 
 
 def approx_age_quantiles_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: quartiles of visitor age over enriched views (a visitor weighs by views), over the input tables in ``tables_dir``."""
     return approx_age_quantiles_by_category(_enriched(spark, tables_dir))
 
 
 def traffic_spike_alerts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a category's views reach ``ratio`` times its trailing average, over the input tables in ``tables_dir``."""
     hourly = category_views_hourly(_enriched(spark, tables_dir)).select("hour", "category", "views")
     return traffic_spike_alerts(hourly)

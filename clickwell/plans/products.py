@@ -127,24 +127,29 @@ def approx_top_products(clicks: DataFrame, support: float = 0.01, error: float =
 
 
 def top_products_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ``top`` most clicked catalog products (ties by URL), with their rank, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return top_products_daily(t.clicks(), t.catalog())
 
 
 def unmatched_product_urls_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click product URLs (exact) that match no catalog URL, with their click counts, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return unmatched_product_urls(t.clicks(), t.catalog())
 
 
 def product_coviews_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of catalog products, the number of sessions that viewed both, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return product_coviews(t.clicks(), t.catalog())
 
 
 def product_pagerank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of catalog products over the co-view graph weighted by shared sessions, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return product_pagerank(t.clicks(), t.catalog())
 
 
 def approx_top_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product URLs holding at least ``support`` of all clicks, from one bounded-memory pass, over the input tables in ``tables_dir``."""
     return approx_top_products(Tables(spark, tables_dir).clicks())

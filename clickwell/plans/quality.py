@@ -182,6 +182,7 @@ GROUP BY 1"""
 
 
 def malformed_line_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every input line or message the enrichment rejects as malformed, with where it is and why, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return malformed_line_quarantine(
         t.lines(HIT_LOG), t.messages(), t.lines(VISITOR_LINES), t.lines(CATALOG_LINES)
@@ -189,14 +190,17 @@ def malformed_line_quarantine_from_tables(spark: SparkSession, tables_dir: str)
 
 
 def enrichment_reconciliation_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file date, where every click-log line went, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return enrichment_reconciliation(t.lines(HIT_LOG), t.catalog(), t.visitors())
 
 
 def repeated_hit_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-log lines (final CR dropped, empty lines ignored) that occur on more than one line, over the input tables in ``tables_dir``."""
     return repeated_hit_lines(Tables(spark, tables_dir).lines(HIT_LOG))
 
 
 def unmatched_visitor_ids_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brace-stripped visitor ids on product-matched clicks that match no visitor row, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return unmatched_visitor_ids(t.clicks(), t.catalog(), t.visitors())

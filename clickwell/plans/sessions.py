@@ -116,16 +116,20 @@ FROM numbered GROUP BY visitor, sid"""
 
 
 def session_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per site session (trimmed ``sessionId``, ``''`` left out), over the input tables in ``tables_dir``."""
     return session_summary(Tables(spark, tables_dir).clicks())
 
 
 def bounce_rate_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of session start: sessions, single-click sessions and their share, over the input tables in ``tables_dir``."""
     return bounce_rate_daily(Tables(spark, tables_dir).clicks())
 
 
 def approx_session_length_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of session start: median and 90th percentile of clicks and duration, over the input tables in ``tables_dir``."""
     return approx_session_length_quantiles(Tables(spark, tables_dir).clicks())
 
 
 def inactivity_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visitor, sessions that end after ``gap_minutes`` without a click (exactly the gap continues), over the input tables in ``tables_dir``."""
     return inactivity_sessions(Tables(spark, tables_dir).clicks())

@@ -195,40 +195,50 @@ FROM click_facts WHERE trim(ipAddress) <> '' GROUP BY 1, 2 HAVING count(*) >= 10
 # Jobs over a folder of input tables.
 
 def unique_visitors_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: distinct visitors, all clicks and anonymous clicks, over the input tables in ``tables_dir``."""
     return unique_visitors_daily(Tables(spark, tables_dir).clicks())
 
 
 def approx_unique_visitors_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: distinct visitors estimated with a HyperLogLog++ sketch of bounded size, over the input tables in ``tables_dir``."""
     return approx_unique_visitors_daily(Tables(spark, tables_dir).clicks())
 
 
 def geo_activity_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and location (country, state, city as logged): clicks and distinct visitors, over the input tables in ``tables_dir``."""
     return geo_activity_daily(Tables(spark, tables_dir).clicks())
 
 
 def language_mix_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and browser language (trimmed, lower-cased): clicks and share of the day's clicks, over the input tables in ``tables_dir``."""
     return language_mix_daily(Tables(spark, tables_dir).clicks())
 
 
 def device_mix_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and system/browser description: clicks and distinct visitors, over the input tables in ``tables_dir``."""
     return device_mix_daily(Tables(spark, tables_dir).clicks())
 
 
 def returning_visitors_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: active visitors, split into returning (active on an earlier day) and new, over the input tables in ``tables_dir``."""
     return returning_visitors_daily(Tables(spark, tables_dir).clicks())
 
 
 def traffic_by_hour_of_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ISO weekday (1 = Monday) and hour of day: clicks, distinct dates and clicks per date, over the input tables in ``tables_dir``."""
     return traffic_by_hour_of_day(Tables(spark, tables_dir).clicks())
 
 
 def registration_cohorts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration month (NULL when unknown): distinct visitors and their clicks, over the input tables in ``tables_dir``."""
     return registration_cohorts(Tables(spark, tables_dir).clicks())
 
 
 def late_hit_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file date and lag in days (at least 1): lines whose click date precedes their file's date, over the input tables in ``tables_dir``."""
     return late_hit_lines(Tables(spark, tables_dir).clicks(keep=("file_name",)))
 
 
 def suspected_bots_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client addresses (trimmed, non-empty) with at least ``threshold`` clicks in one clock hour, over the input tables in ``tables_dir``."""
     return suspected_bots(Tables(spark, tables_dir).clicks())

@@ -192,6 +192,7 @@ def visitor_profile_upsert_from_tables(
 
 
 def visitor_identity_components_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of visitor ids linked by shared site sessions, over the input tables in ``tables_dir``."""
     return visitor_identity_components(Tables(spark, tables_dir).clicks())
 
 
