@@ -144,6 +144,26 @@ class ProfileStore:
         write_profile(profile_from_state(merge_state(state)), self.profile_path)
 
 
+def merge_file_date(spark: SparkSession, hit_log_path: str, store_root: str, date: dt.date) -> bool:
+    """The daily job: merge one file date of a stored click log into the profile store.
+
+    Only lines of that date's files are read: the ``file_name`` filter is a
+    string predicate that Parquet evaluates against row-group statistics and
+    that a date-partitioned layout prunes to one folder. Returns False when
+    the date was merged before.
+    """
+    from clickwell.session import use_utc
+    from clickwell.sources.clicks import parse_clicks
+    from clickwell.sources.lines import read_line_table
+
+    use_utc(spark)
+    store = ProfileStore(spark, store_root)
+    if date in store.merged_dates():
+        return False
+    lines = read_line_table(spark, hit_log_path).where(F.col("file_name").contains(f"dt={date.isoformat()}/"))
+    return store.merge(parse_clicks(lines, on_malformed="drop"), date)
+
+
 def visitor_identity_components(clicks: DataFrame) -> DataFrame:
     """Clusters of visitor ids linked by shared site sessions.
 

@@ -103,3 +103,21 @@ def test_dedup_latest_table_is_replaced(spark):
     assert write_table(visitor_dedup_latest(users).limit(1), path) == 0
     assert write_table(visitor_dedup_latest(users), path) == 1
     assert read_current(spark, path).count() == len(latest)
+
+
+def test_daily_merge_reads_one_date(spark, small_dir):
+    from clickwell.plans.visitors import merge_file_date
+    from clickwell.plans.tables import Tables
+
+    hit_log = os.path.join(small_dir, "hit_log.parquet")
+    root = tempfile.mkdtemp(prefix="daily-")
+    dates = sorted({r["d"] for r in spark.read.parquet(hit_log)
+                   .select(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1).alias("d")).collect()})
+    chosen = dates[:4]
+    for d in reversed(chosen):
+        assert merge_file_date(spark, hit_log, root, dt.date.fromisoformat(d))
+    assert not merge_file_date(spark, hit_log, root, dt.date.fromisoformat(chosen[0]))
+    clicks = Tables(spark, small_dir).clicks(keep=("file_name",))
+    clicks = clicks.where(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1).isin(chosen))
+    expected = sorted(tuple(r) for r in visitor_profile(clicks).collect())
+    assert sorted(tuple(r) for r in ProfileStore(spark, root).profile().collect()) == expected
