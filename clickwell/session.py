@@ -13,7 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -26,8 +25,11 @@ def build_session(master: str = "local[*]", app_name: str = "clickwell", **conf)
     """Build (or reuse) a session with the settings the jobs expect.
 
     Times in the click log are UTC, so the session time zone is pinned to UTC;
-    AQE is on so joins and aggregations re-plan on real sizes and split skewed
-    partitions; the RocksDB state store keeps streaming state off the JVM heap.
+    AQE is on so joins and aggregations re-plan on real sizes, coalesce small
+    shuffle partitions and split skewed ones; the RocksDB state store keeps
+    streaming state off the JVM heap. Size ``spark.sql.shuffle.partitions``
+    for the cluster (for example total cores times 2-3, or input size over
+    ~128 MB); AQE merges partitions that turn out small.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in {**DEFAULT_CONF, **conf}.items():
