@@ -83,43 +83,66 @@ def pagerank(
     return result
 
 
-def min_label_components(
-    edges: DataFrame,
-    left: str,
-    right: str,
-    max_iterations: int = 100,
-) -> DataFrame:
-    """Connected components of a bipartite graph, labelled by their smallest ``left`` node.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph, labelled by their smallest node.
 
-    ``edges`` links ``left`` nodes (labelled) to ``right`` nodes (connectors).
-    Labels spread by alternating min-aggregates: right <- min of its left
-    labels, left <- min of its own and its right nodes' labels, until no
-    label changes. Hot nodes are aggregates, combined partially in every
-    task. Returns ``left, component``.
+    Every node points to a smaller node of its component. In each round a node
+    takes the smallest label two steps up that it or a neighbour has, and
+    passes a neighbour's smaller label on to the node it pointed to, so whole
+    trees merge at once and long chains need few rounds. Rounds go on until no
+    label changes. Labels are combined in every task before they are shuffled,
+    so a node with very many neighbours costs no more than its edges. Edges
+    with a null end are left out. Returns ``node, component`` for nodes with an
+    edge to another node.
     """
     work_dir(edges.sparkSession)
-    links = edges.select(left, right).distinct().persist()
-    labels = links.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for iteration in range(1, max_iterations + 1):
-        right_labels = (
-            links.join(labels, left).groupBy(right).agg(F.min("component").alias("_rl"))
+    ends = edges.select(F.col(left).alias("node"), F.col(right).alias("other")).where("node <> other")
+    links = ends.unionByName(
+        ends.select(F.col("other").alias("node"), F.col("node").alias("other"))
+    ).distinct().checkpoint()
+    labels = links.groupBy("node").agg(F.min(F.least("node", "other")).alias("label")).checkpoint()
+    while True:
+        raised = labels.join(
+            labels.select(F.col("node").alias("label"), F.col("label").alias("above")), "label"
+        )
+        offers = (
+            links.join(raised, "node")
+            .groupBy(F.col("other").alias("node"))
+            .agg(F.min("above").alias("offer"))
         )
-        pulled = (
-            links.join(right_labels, right).groupBy(left).agg(F.min("_rl").alias("_pl"))
+        own = F.struct(
+            "node", F.least("above", "offer").alias("label"), F.col("label").alias("before")
+        )
+        passed_on = F.struct(
+            F.col("label").alias("node"),
+            F.col("offer").alias("label"),
+            F.lit(None).cast(labels.schema["label"].dataType).alias("before"),
         )
         updated = (
-            labels.join(pulled, left, "left")
-            .select(left, F.least("component", F.coalesce("_pl", "component")).alias("component"))
+            raised.join(offers, "node")
+            .select(F.inline(F.array(own, passed_on)))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), left)
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    links.unpersist()
-    return labels
+        labels = updated.select("node", "label")
+        if updated.where("label <> before").isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
+def min_label_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a bipartite graph, labelled by their smallest ``left`` node.
+
+    ``edges`` links ``left`` nodes (labelled) to ``right`` nodes (connectors).
+    Each connector links its nodes to the smallest of them, which keeps the
+    components and needs one link per edge. Returns ``left, component``.
+    """
+    links = edges.select(left, right).distinct()
+    smallest = links.groupBy(right).agg(F.min(left).alias("_smallest"))
+    found = connected_components(links.join(smallest, right), left, "_smallest")
+    return (
+        links.select(left)
+        .distinct()
+        .join(found.withColumnRenamed("node", left), left, "left")
+        .select(left, F.coalesce("component", left).alias("component"))
+    )

@@ -48,8 +48,9 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when none is configured
-    (a local session, as in tests) a fresh local folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a session with a local
+    master, whose executors share the machine's disk, gets a fresh local
+    folder when none is configured; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
@@ -57,6 +58,8 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="clickwell-")
     sc.setCheckpointDir(local)
     return local

@@ -61,6 +61,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[v] == pytest.approx(r[i], rel=1e-3)
 
 
+def test_a_long_chain_is_one_component(spark):
+    links = [(f"v{i:03d}", f"s{i + k:03d}") for i in range(300) for k in (0, 1)]
+    df = spark.createDataFrame(links, "visitor string, session string")
+    got = min_label_components(df, "visitor", "session").collect()
+    assert len(got) == 300
+    assert {r["component"] for r in got} == {"v000"}
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(4)
     links = [(f"v{rng.randrange(40)}", f"s{rng.randrange(30)}") for _ in range(50)]
