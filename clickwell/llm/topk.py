@@ -12,8 +12,6 @@ aside only when it can no longer be among the best, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -88,7 +86,7 @@ def best_in_shard(
 
 
 def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
-    """Rows ``(number, ids, values)`` of about ``rows`` vectors each, ``values`` end to end."""
+    """The vectors in blocks of about ``rows`` each, one block per row, numbered in the column ``name``."""
     count = max(1, -(-vectors.count() // rows))
     number = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     return vectors.groupBy(number.alias(name)).agg(
@@ -122,17 +120,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     blocks = max(1, -(-whole.where(is_query).count() // QUERY_ROWS))
     pairs = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(queries, "block")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, block in zip(batch["shard_rows"], batch["block_rows"]):
-                width = max(len(r["vector"]) for rows in (shard, block) for r in rows)
-                found = best_in_shard(*_unpacked(block, width), *_unpacked(shard, width), k)
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
+    def search(pair: pd.DataFrame) -> pd.DataFrame:
+        block, shard = pair["block_rows"][0], pair["shard_rows"][0]
+        width = max(len(r["vector"]) for rows in (shard, block) for r in rows)
+        found = best_in_shard(*_unpacked(block, width), *_unpacked(shard, width), k)
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        pairs.select("shard_rows", "block_rows")
-        .mapInPandas(search, "query_id long, vec_id long, score long")
+        pairs.groupBy("shard", "block")
+        .applyInPandas(search, "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
