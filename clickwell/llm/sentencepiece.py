@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,7 +32,9 @@ from clickwell.llm.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 # Words with the space before them; runs of spaces stay with the word after them.
-WORDS = re.compile(r" ?[^ \n]+|\n| {2,}[^ \n]*| ")
+WORDS = r" ?[^ \n]+|\n| {2,}[^ \n]*| "
+# A word of letters may end before a stop, if no piece joins the two.
+LETTERS_BEFORE_STOP = r" ?[^\W\d_]+(?=[.,])|"
 BATCH_CHARS = 32_000_000
 
 
@@ -75,6 +78,11 @@ class PieceModel:
         }
         return {piece: i for piece, i in ids.items() if piece.count(" ") < 2}
 
+    @cached_property
+    def words(self) -> re.Pattern[str]:
+        joins = any(a.isalpha() and b in ".," for piece in self.ids for a, b in zip(piece, piece[1:]))
+        return re.compile(WORDS if joins else LETTERS_BEFORE_STOP + WORDS)
+
     @cached_property
     def merges(self) -> dict[str, tuple[float, str, str]]:
         """For each piece its rank among merges and the two parts it is merged from; letters have rank -1."""
@@ -91,6 +99,15 @@ class PieceModel:
                 merges[piece] = (rank, *parts)
         return merges
 
+    @cached_property
+    def lengths(self) -> dict[str, tuple[int, ...]]:
+        """For each possible last four letters, the lengths of the pieces that end so, longest first."""
+        lengths: dict[str, set[int]] = {}
+        for piece in self.merges:
+            if len(piece) > 3:
+                lengths.setdefault(piece[-4:], set()).add(len(piece))
+        return {ending: (*sorted(found, reverse=True), 3, 2, 1) for ending, found in lengths.items()}
+
     def is_stable(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces side by side.
 
@@ -115,7 +132,7 @@ class PieceModel:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each distinct word, as the bytes of 32-bit numbers."""
         merges, ids, is_stable = self.merges, self.ids, self.is_stable
-        longest = max(map(len, merges), default=1)
+        lengths = self.lengths
         stable: dict[tuple[str, str], bool] = {}
         encoded: dict[str, bytes] = {}
         # What ends at each letter of the current word: the last piece, or none for an unknown letter.
@@ -126,15 +143,21 @@ class PieceModel:
                 # The library puts a space before the text, which is the first of these.
                 encoded[word] = np.array(self.processor.encode(word[1:]), "<i4").tobytes()
                 continue
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 piece = None
                 if word[end - 1] in merges:
-                    for start in range(max(end - longest, 0), end):
-                        piece = word[start:end]
+                    for length in lengths.get(word[end - 4 : end] if end > 3 else "", (3, 2, 1)):
+                        if length > end:
+                            continue
+                        piece = word[end - length : end]
                         if piece in merges:
-                            left = last[start]
+                            left = last[end - length]
                             if left is None:
                                 break
                             pair = left, piece
@@ -153,13 +176,13 @@ class PieceModel:
                 else:
                     found.append(ids[piece])
                     end -= len(piece)
-            encoded[word] = np.array(found[::-1], "<i4").tobytes()
+            encoded[word] = array("i", found[::-1]).tobytes()
             before = word
         return encoded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, the same as the SentencePiece library gives."""
-        split = [WORDS.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
+        split = [self.words.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         encoded = self.encode_words({w for words in split for w in words})
         return [np.frombuffer(b"".join(map(encoded.__getitem__, words)), "<i4") for words in split]
 
@@ -215,7 +238,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                 )
                 at += len(texts)
 
-    schema = T.StructType([docs.schema["doc_id"]]).add("ids", "array<int>").add("restored", "boolean")
+    schema = T.StructType(
+        [docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
+    )
     return docs.select("doc_id", "text").mapInArrow(encode_batches, schema)
 
 
@@ -231,7 +256,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"]
             )
 
-    schema = T.StructType([encoded.schema["doc_id"]]).add("text", "string")
+    schema = T.StructType([encoded.schema["doc_id"], T.StructField("text", T.StringType())])
     return encoded.select("doc_id", "ids").mapInArrow(decode_batches, schema)
 
 
