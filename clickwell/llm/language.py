@@ -166,8 +166,12 @@ def count_phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
     return counts, has_letter
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` to ``docs``, judged by the whole ``text`` alone.
+def identify(
+    docs: DataFrame, model: LanguageModel, pred_col: str = "lang_pred", score_col: str = "lang_score"
+) -> DataFrame:
+    """Add the language and its score to ``docs``, judged by the whole ``text`` alone.
+
+    Columns of ``docs`` that already have these names are replaced.
 
     The score is the winner's share if every phrase more than another language
     needs makes that language e times less likely. A text that is null or has
@@ -195,7 +199,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     found = F.pandas_udf(in_pieces, T.StructType().add("lang", "string").add("score", "double"))
     return docs.withColumn("_found", found("text")).select(
-        *docs.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("lang_score")
+        *(c for c in docs.columns if c not in (pred_col, score_col)),
+        F.col("_found.lang").alias(pred_col),
+        F.col("_found.score").alias(score_col),
     )
 
 

@@ -129,7 +129,8 @@ def mix(
     Returns the columns of ``docs`` and ``_size`` (words), ``_source_size``,
     ``_target``, ``_copies`` (of this document in the mix), ``_copy`` (from 1)
     and ``_position`` (training progress, 0 to 1), sorted by position across
-    partitions. With ``keep_unused``, documents that the mix leaves out have
+    partitions. Names that begin with an underscore are taken; ``docs`` must not
+    use them. With ``keep_unused``, documents that the mix leaves out have
     one row with null ``_copy`` and ``_position``, at the start.
 
     Running word counts are kept per block of a source's random order, then

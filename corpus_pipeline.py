@@ -15,9 +15,9 @@ from clickwell.session import scratch_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; documents without a recognisable one go."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
-        *(F.col("lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns)
+    found = language.identify(docs, language.train(docs), "_lang", "_lang_score")
+    return found.where(F.col("_lang") != language.UNKNOWN).select(
+        *(F.col("_lang").alias(c) if c == "lang" else F.col(c) for c in docs.columns)
     )
 
 
