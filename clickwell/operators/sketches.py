@@ -3,67 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _misra_gries(counters: dict, capacity: int) -> dict:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count from all."""
-    if len(counters) <= capacity:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counters.items() if v > cut}
-
-
-def _partition_summary(capacity: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            for item, n in values.value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            counters = _misra_gries(counters, capacity)
-        rows = [(0, k, v) for k, v in counters.items()] + [(1, None, total)]
-        yield pd.DataFrame(rows, columns=["kind", "item", "count"])
-
-    return summarize
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Items holding at least ``support`` of all rows, found with Misra-Gries summaries.
-
-    Each task keeps at most ``capacity`` counters (memory is fixed, however
-    many rows or distinct items it sees), underestimating an item's count by
-    at most 1/(capacity+1) of its rows. Summaries of all tasks are added per
-    item, so the total underestimate is at most N/(capacity+1). With
-    capacity = 1/(error/5), every item with ``support * N`` rows is
-    reported, none with fewer than ``(support - error) * N``, and each
-    estimate is within ``error * N / 5`` of the true count.
-    Returns ``item, estimate``.
+    """Items holding at least ``support`` of all rows, found with a frequent-items sketch.
+
+    Each task tracks a fixed number of items, however many rows or distinct
+    items it sees. With that number at least 20 / ``error``, estimates are
+    within a fifth of ``error`` times the number of rows: every item with
+    ``support`` of the rows is reported and none with less than ``support -
+    error`` of them. Nulls are no items but count as rows. Returns ``item,
+    estimate``.
     """
-    capacity = math.ceil(5 / error)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(capacity, column), _SUMMARY_SCHEMA
+    tracked = 2 ** math.ceil(math.log2(20 / error))
+    most = math.ceil(2 / (support - error))
+    item = F.col(column).cast("string").alias("item")
+    summary = df.select(item).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top")
     )
-    merged = summaries.groupBy("kind", "item").agg(F.sum("count").alias("estimate"))
-    # The total row outranks every item, so it is always among the top rows.
-    top = merged.orderBy(F.col("estimate").desc()).limit(capacity + 1)
-    total = F.max(F.when(F.col("kind") == 1, F.col("estimate"))).over(Window.partitionBy())
-    threshold = support - error / 2
     return (
-        top.withColumn("_n", total)
-        .where((F.col("kind") == 0) & (F.col("estimate") >= F.lit(threshold) * F.col("_n")))
-        .select("item", F.col("estimate").cast("long").alias("estimate"))
+        summary.select("rows", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(support - error / 2) * F.col("rows")))
+        .select("item", F.col("count").alias("estimate"))
     )

@@ -54,7 +54,9 @@ def demographics_cube(enriched: DataFrame) -> DataFrame:
     facts = enriched_facts(enriched).select(
         "category", gender_code("gender_cd").alias("gender"), age_band("age").alias("age_band")
     )
-    return facts.cube("category", "gender", "age_band").agg(F.count(F.lit(1)).alias("views"))
+    # The cube copies its rows once per subtotal, so it gets counts, not clicks.
+    counts = facts.groupBy("category", "gender", "age_band").count()
+    return counts.cube("category", "gender", "age_band").agg(F.sum("count").alias("views"))
 
 
 DEMOGRAPHICS_CUBE_SQL = _ENRICHED + f"""

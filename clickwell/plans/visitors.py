@@ -160,7 +160,7 @@ def merge_file_date(spark: SparkSession, hit_log_path: str, store_root: str, dat
     store = ProfileStore(spark, store_root)
     if date in store.merged_dates():
         return False
-    lines = read_line_table(spark, hit_log_path).where(F.col("file_name").contains(f"dt={date.isoformat()}/"))
+    lines = read_line_table(spark, hit_log_path).where(F.col("file_name").startswith(f"hits/dt={date.isoformat()}/"))
     return store.merge(parse_clicks(lines, on_malformed="drop"), date)
 
 

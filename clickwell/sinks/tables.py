@@ -9,12 +9,14 @@ cleared by a retention job of the owner's choosing.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
+ATTEMPT = "attempt"
 
 
 def partition_values(spark: SparkSession, root: str, column: str) -> set[str]:
@@ -38,7 +40,9 @@ def write_version(df: DataFrame, root: str) -> int:
     spark = df.sparkSession
     last = current_version(spark, root)
     version = 0 if last is None else last + 1
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
+    # A folder for each attempt, so that what a failed one leaves is never in the way.
+    attempt = f"{ATTEMPT}={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}/{attempt}")
     return version
 
 
@@ -47,4 +51,4 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no table stored under {root}")
-    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION)
+    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION, ATTEMPT)

@@ -16,7 +16,7 @@ from clickwell.plans.dimensions import visitor_dedup_latest, write_table
 from clickwell.plans.enrichment import batch_enrichment, batch_index_documents
 from clickwell.plans.visitors import ProfileStore, visitor_profile
 from clickwell.sinks.files import compact_json
-from clickwell.sinks.tables import read_current
+from clickwell.sinks.tables import read_current, write_version
 from clickwell.sinks.index import read_bulk_files, write_bulk_files
 from clickwell.sources import catalog_dimension, parse_clicks, visitor_dimension
 
@@ -61,8 +61,20 @@ def test_compaction_keeps_every_line(spark):
     assert sorted(os.listdir(src)) == listing
     with pytest.raises(Exception):
         compact_json(spark, src, dst, num_files=1)
-    again = compact_json(spark, src, dst, num_files=1, replace=True)
-    assert sorted(r["value"] for r in again.collect()) == before
+    with pytest.raises(ValueError):
+        compact_json(spark, src, os.path.join(src, "inside"), num_files=1)
+    assert sorted(os.listdir(src)) == listing
+
+
+def test_a_failed_write_does_not_block_the_next(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    write_version(spark.range(3), root)
+    with pytest.raises(Exception):
+        write_version(spark.range(3).selectExpr("raise_error('lost') AS id"), root)
+    assert read_current(spark, root).count() == 3
+    write_version(spark.range(5), root)
+    assert read_current(spark, root).count() == 5
+    assert read_current(spark, root).columns == ["id"]
 
 
 def _profile_lines():
