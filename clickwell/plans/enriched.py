@@ -22,6 +22,7 @@ from clickwell.plans.oracle_sql import (
     with_ctes,
 )
 from clickwell.plans.tables import Tables
+from clickwell.session import work_dir
 
 _ENRICHED = with_ctes(CLICKS_CTE, CATALOG_CTE, VISITORS_CTE, ENRICHED_CTE)
 
@@ -179,4 +180,6 @@ def approx_age_quantiles_by_category_from_tables(spark: SparkSession, tables_dir
 def traffic_spike_alerts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a category's views reach ``ratio`` times its trailing average, over the input tables in ``tables_dir``."""
     hourly = category_views_hourly(_enriched(spark, tables_dir)).select("hour", "category", "views")
-    return traffic_spike_alerts(hourly)
+    # The alerts read the small hourly table twice; stored, it costs one scan of the log.
+    work_dir(spark)
+    return traffic_spike_alerts(hourly.checkpoint())

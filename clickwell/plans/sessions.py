@@ -11,32 +11,52 @@ from clickwell.plans.oracle_sql import CLICKS_CTE, with_ctes
 from clickwell.plans.tables import Tables
 
 
+VISITOR, PRODUCT = "v", "p"
+
+
+def _session_clicks(clicks: DataFrame) -> DataFrame:
+    return (
+        click_facts(clicks)
+        .withColumn("sessionId", F.trim("sessionId"))
+        .where(F.col("sessionId") != "")
+    )
+
+
+def session_lengths(clicks: DataFrame) -> DataFrame:
+    """Start, end, clicks and duration in seconds of each site session."""
+    return _session_clicks(clicks).groupBy("sessionId").agg(
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("clicks")
+    ).withColumn("duration_s", F.col("end").cast("long") - F.col("start").cast("long"))
+
+
 def session_summary(clicks: DataFrame) -> DataFrame:
     """One row per site session (trimmed ``sessionId``, ``''`` left out).
 
     visitor: the session's most frequent visitor (ties: smallest; NULL when
     all its clicks are anonymous); start, end, clicks, distinct products and
-    duration in seconds. Each step is an aggregate, so a huge session is
-    combined partially in every task instead of landing whole in one.
+    duration in seconds. Each click counts once for its visitor and once for
+    its product, in one aggregate that every task combines before the
+    shuffle; so the log is read once and a huge session is never gathered.
     """
-    facts = (
-        click_facts(clicks)
-        .withColumn("sessionId", F.trim("sessionId"))
-        .where(F.col("sessionId") != "")
+    items = F.array(
+        F.struct(F.lit(VISITOR).alias("kind"), F.col("visitor").alias("item")),
+        F.struct(F.lit(PRODUCT).alias("kind"), F.col("productUrl").alias("item")),
     )
-    per_visitor = facts.groupBy("sessionId", "visitor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1")
+    counts = (
+        _session_clicks(clicks)
+        .select("sessionId", "t", F.explode(items).alias("e"))
+        .groupBy("sessionId", "e.kind", "e.item")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1"))
     )
-    per_session = per_visitor.groupBy("sessionId").agg(
-        F.min(
-            F.when(F.col("visitor").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("visitor").alias("v")))
-        ).getField("v").alias("visitor"),
+    of_visitor, known = F.col("kind") == VISITOR, F.col("item").isNotNull()
+    return counts.groupBy("sessionId").agg(
+        F.min(F.when(of_visitor & known, F.struct((-F.col("n")).alias("k"), F.col("item").alias("v"))))
+        .getField("v").alias("visitor"),
         F.min("t0").alias("start"),
         F.max("t1").alias("end"),
-        F.sum("n").cast("long").alias("clicks"),
-    )
-    products = facts.groupBy("sessionId").agg(F.count_distinct("productUrl").alias("products"))
-    return per_session.join(products, "sessionId").select(
+        F.sum(F.when(of_visitor, F.col("n"))).alias("clicks"),
+        F.count_if(~of_visitor & known).alias("products"),
+    ).select(
         "sessionId", "visitor", "start", "end", "clicks", "products",
         (F.col("end").cast("long") - F.col("start").cast("long")).alias("duration_s"),
     )
@@ -61,7 +81,7 @@ SESSION_SUMMARY_SQL = with_ctes(CLICKS_CTE, SESSION_SUMMARY_CTE) + "SELECT * FRO
 def bounce_rate_daily(clicks: DataFrame) -> DataFrame:
     """Per day of session start: sessions, single-click sessions and their share."""
     return (
-        session_summary(clicks)
+        session_lengths(clicks)
         .withColumn("day", F.to_date("start"))
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("clicks") == 1).alias("bounces"))
@@ -82,7 +102,7 @@ def approx_session_length_quantiles(clicks: DataFrame, accuracy: int = 10_000) -
     rank error is at most ``1 / accuracy`` of the day's sessions.
     """
     return (
-        session_summary(clicks)
+        session_lengths(clicks)
         .withColumn("day", F.to_date("start"))
         .groupBy("day")
         .agg(

@@ -45,6 +45,25 @@ def _with_width(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_text", text).withColumn("_fields", field_count("_text"))
 
 
+def well_formed_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """Click-log lines that have all fields, with ``_text``: the line without its final CR.
+
+    Other lines fail the job, or are left out with ``on_malformed="drop"``.
+    """
+    lines = _with_width(lines)
+    ok = F.col("_fields") >= CLICK_WIDTH
+    if on_malformed == "drop":
+        return lines.where(ok)
+    if on_malformed == "fail":
+        message = F.concat(
+            F.lit(f"malformed click line (fewer than {CLICK_WIDTH} fields) at "),
+            F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
+            F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+        )
+        return lines.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
+    raise ValueError("on_malformed must be 'fail' or 'drop'")
+
+
 def parse_clicks(
     lines: DataFrame,
     on_malformed: str = "fail",
@@ -59,20 +78,7 @@ def parse_clicks(
     (``malformed_click_lines`` lists them). ``keep`` passes line columns such
     as ``file_name`` or ``line_id`` through after the click fields.
     """
-    lines = _with_width(lines)
-    ok = F.col("_fields") >= CLICK_WIDTH
-    if on_malformed == "drop":
-        lines = lines.where(ok)
-    elif on_malformed == "fail":
-        message = F.concat(
-            F.lit(f"malformed click line (fewer than {CLICK_WIDTH} fields) at "),
-            F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
-            F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
-        )
-        lines = lines.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
-    else:
-        raise ValueError("on_malformed must be 'fail' or 'drop'")
-    return lines.select(*click_field_columns("_text"), *keep)
+    return well_formed_lines(lines, on_malformed).select(*click_field_columns("_text"), *keep)
 
 
 def malformed_click_lines(lines: DataFrame) -> DataFrame:
