@@ -1,6 +1,8 @@
 """Streaming reports over the click stream.
 
-Each report is a streaming query with a checkpoint. Aggregates run without a
+Each report is a streaming query with a checkpoint. Reports that join the
+dimensions count every micro-batch on its own and store what it adds. The
+others are streaming aggregates: they run without a
 watermark so that every record counts however late it arrives; their state
 is keyed by time bucket (or visitor, or partition), lives in the RocksDB state
 store, and the updated rows of every micro-batch go to a keyed table
@@ -9,19 +11,22 @@ store, and the updated rows of every micro-batch go to a keyed table
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from clickwell.functions.dates import click_timestamp
 from clickwell.functions.visitors import stream_visitor_key
-from clickwell.operators.joins import bounded_broadcast
+from clickwell.operators.clean import drop_empty_sessions
+from clickwell.operators.joins import bounded_broadcast, join_products, join_users
 from clickwell.operators.sessionize import merge_intervals, sessionize
-from clickwell.sinks.upsert import BATCH_COLUMN, read_appended, read_latest, upsert_writer, write_batch
+from clickwell.sinks.upsert import BATCH_COLUMN, read_appended, read_latest, read_totals, upsert_writer, write_batch
 from clickwell.sources.stream import decode_messages, parse_click_stream
 from clickwell.schema import CLICK_WIDTH
-from clickwell.streaming.enrichment import stream_enrichment
-from clickwell.streaming.runner import for_each_batch
+from clickwell.streaming.runner import for_each_batch, release_on_end
 
 LATE_AFTER_MS = 10 * 60 * 1000
 
@@ -40,23 +45,55 @@ def start_keyed(aggregated: DataFrame, table: str, checkpoint: str, trigger=None
     return for_each_batch(aggregated, upsert_writer(table), checkpoint, trigger=trigger, output_mode="update")
 
 
-# Windowed category views -------------------------------------------------------
+# Counts of joined clicks ---------------------------------------------------------
 
+JOINED_FIELDS = ["sessionId", "clickTime", "productUrl", "swId"]
 
-def category_window_counts(enriched: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
-    """Enriched views per category in event-time windows (tumbling, or sliding by ``slide``)."""
-    facts = enriched.withColumn("t", click_timestamp("clickTime")).where(F.col("t").isNotNull())
-    win = F.window("t", duration, slide) if slide else F.window("t", duration)
-    return facts.groupBy(win.alias("w"), "category").agg(F.count(F.lit(1)).alias("views")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "views"
-    )
 
+def start_counts(
+    clicks: DataFrame,
+    count: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    products: DataFrame,
+    users: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger=None,
+) -> StreamingQuery:
+    """Store ``count(clicks, products, users)`` of every micro-batch; read the sums with ``read_totals``.
+
+    Each micro-batch is counted as an ordinary job, in which adaptive execution
+    works, and is first reduced to counts per product and visitor id, so an id
+    that many clicks share is one row in the joins. The dimensions stay cached
+    while the query runs.
+    """
+    products = products.persist()
+    users = users.select("uId").persist()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count(batch, products, users), table, batch_id)
+
+    query = for_each_batch(clicks.select(*JOINED_FIELDS), process, checkpoint, trigger=trigger)
+    release_on_end(query, products, users)
+    return query
 
-WINDOW_KEYS = ["window_start", "category"]
+
+def category_window_counts(duration: str, slide: str | None = None):
+    """Count enriched views per category in event-time windows (tumbling, or sliding by ``slide``)."""
+
+    def count(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+        timed = drop_empty_sessions(clicks).withColumn("t", click_timestamp("clickTime")).where("t IS NOT NULL")
+        win = F.window("t", duration, slide) if slide else F.window("t", duration)
+        seen = timed.groupBy(win.alias("w"), "productUrl", "swId").agg(F.count(F.lit(1)).alias("n"))
+        views = join_users(join_products(seen, products), users)
+        return views.groupBy("w", "category").agg(F.sum("n").alias("views")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "views"
+        )
+
+    return count
 
 
 def read_window_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, WINDOW_KEYS).select("window_start", "window_end", "category", "views")
+    return read_totals(spark, table, ["window_start", "window_end", "category"], "views")
 
 
 # Visitors and records per hour -------------------------------------------------
@@ -115,24 +152,23 @@ def partition_progress(messages: DataFrame) -> DataFrame:
 # Clicks the enrichment drops ---------------------------------------------------
 
 
-def unmatched_stream_clicks(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+def unmatched_clicks(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Session clicks the streaming enrichment drops, by reason and event hour."""
-    facts = _stream_facts(clicks).where(F.col("sessionId") != "")
+    seen = (
+        _stream_facts(drop_empty_sessions(clicks))
+        .groupBy("hour", "productUrl", "swId")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     urls = bounded_broadcast(products.select("url").distinct())
     ids = users.select("uId").distinct()
-    no_product = facts.join(urls, F.col("productUrl") == F.col("url"), "left_anti").withColumn(
-        "reason", F.lit("no product")
-    )
-    no_visitor = (
-        facts.join(urls, F.col("productUrl") == F.col("url"), "left_semi")
-        .join(ids, F.col("swId") == F.col("uId"), "left_anti")
-        .withColumn("reason", F.lit("no visitor"))
-    )
+    reason = F.when(F.col("url").isNull(), "no product").when(F.col("uId").isNull(), "no visitor")
     return (
-        no_product.select("hour", "reason")
-        .unionByName(no_visitor.select("hour", "reason"))
+        seen.join(urls, F.col("productUrl") == F.col("url"), "left")
+        .join(ids, F.col("swId") == F.col("uId"), "left")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
         .groupBy("hour", "reason")
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.sum("n").alias("records"))
     )
 
 
@@ -210,9 +246,9 @@ __all__ = [
     "partition_progress",
     "read_appended",
     "read_window_table",
+    "start_counts",
     "start_keyed",
-    "stream_enrichment",
-    "unmatched_stream_clicks",
+    "unmatched_clicks",
     "visitor_last_seen",
     "visitor_sessions_writer",
     "parse_click_stream",
