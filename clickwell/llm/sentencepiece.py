@@ -17,9 +17,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ MARK = "▁"
 WORDS = r" ?[^ \n]+|\n| {2,}[^ \n]*| "
 # A word of letters may end before a stop, if no piece joins the two.
 LETTERS_BEFORE_STOP = r" ?[^\W\d_]+(?=[.,])|"
-BATCH_CHARS = 32_000_000
+BATCH_CHARS = 8_000_000
 
 
 @dataclass
@@ -182,9 +184,15 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, the same as the SentencePiece library gives."""
-        split = [self.words.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
-        encoded = self.encode_words({w for words in split for w in words})
-        return [np.frombuffer(b"".join(map(encoded.__getitem__, words)), "<i4") for words in split]
+        # Texts are kept as the numbers of their words, which take far less memory than the words.
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        split = [
+            array("i", map(numbers.__getitem__, self.words.findall(" " + t.replace(MARK, " ")) if t else ()))
+            for t in texts
+        ]
+        encoded = self.encode_words(numbers)
+        by_number = [encoded[word] for word in numbers]
+        return [np.frombuffer(b"".join(map(by_number.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are no UTF-8 become replacement characters."""
@@ -209,7 +217,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     ids_type = pa.list_(pa.int32())
 
-    def pieces(texts: list[str | None]) -> Iterator[list[str | None]]:
+    def pieces(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
         piece, size = [], 0
         for text in texts:
             piece.append(text)
@@ -224,7 +232,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         learnt = shared.value
         for batch in batches:
             at = 0
-            for texts in pieces(batch.column("text").to_pylist()):
+            for texts in pieces(text.as_py() for text in batch.column("text")):
                 found = learnt.encode([t or "" for t in texts])
                 missing = np.array([t is None for t in texts], bool)
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
