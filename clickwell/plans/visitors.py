@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickwell.operators.graph import min_label_components
 from clickwell.plans.facts import click_facts
 from clickwell.plans.oracle_sql import CLICKS_CTE, with_ctes
 from clickwell.plans.tables import Tables
 from clickwell.session import scratch_path
-from clickwell.sinks.tables import partition_values, read_current, write_version
+from clickwell.sinks.tables import new_folder, read_current, record_version, versions, write_version
 from clickwell.sources.clicks import file_date
 
 PROFILE_COLUMNS = [
@@ -94,55 +92,43 @@ def write_profile(profile: DataFrame, path: str) -> int:
 class ProfileStore:
     """A visitor profile table kept up to date by merging one file date of clicks at a time.
 
-    Beside the profile it stores the mergeable state the profile is computed
-    from, one partition per merged file date: per (visitor, product) click
-    counts and first/last times, and the (visitor, session) and
-    (visitor, day) pairs. The partitions present record which dates are
-    merged, and merging one of them again is a no-op. After a merge the
-    profile is rebuilt from all partitions, so once every date is merged, in
-    any order, it equals ``visitor_profile`` over all clicks at once. A merge
-    interrupted before its profile rebuild is finished by merging the next
-    date (or by ``rebuild``).
+    Beside the profile it stores the mergeable state that the profile is
+    computed from (see ``profile_state``). A merge adds one date to the state
+    and writes both anew; only then is the new version recorded, together with
+    its date. So a merge that fails at any point changes nothing and can be
+    repeated, and merging a recorded date again is a no-op. Once every date is
+    merged, in any order, the profile equals ``visitor_profile`` over all
+    clicks at once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state_path = f"{self.root}/state"
-        self.profile_path = f"{self.root}/profile"
-
-    def _state(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.state_path)
-        except AnalysisException:
-            return None
 
-    def merged_dates(self) -> set:
-        return {dt.date.fromisoformat(v) for v in partition_values(self.spark, self.state_path, "file_date")}
+    def merged_dates(self) -> set[dt.date]:
+        return {dt.date.fromisoformat(v["note"]) for v in versions(self.spark, self.root)}
 
     def profile(self) -> DataFrame:
-        return read_current(self.spark, self.profile_path).select(*PROFILE_COLUMNS)
+        return read_current(self.spark, self.root, "profile").select(*PROFILE_COLUMNS)
 
-    def rebuild(self) -> None:
-        """Recompute the stored profile from the merged state."""
-        self._write_profile()
-
-    def merge(self, clicks: DataFrame, date) -> bool:
-        """Merge the clicks of one file date into the state and rebuild the profile.
+    def merge(self, clicks: DataFrame, date: dt.date) -> bool:
+        """Merge the clicks of one file date into the state and the profile.
 
         Returns False, changing nothing, when that date is merged already.
         """
-        if date in self.merged_dates():
+        merged = self.merged_dates()
+        if date in merged:
             return False
-        delta = profile_state(clicks)
-        delta.write.mode("errorifexists").parquet(f"{self.state_path}/file_date={date.isoformat()}")
-        self._write_profile()
+        state = profile_state(clicks)
+        if merged:
+            state = merge_state(read_current(self.spark, self.root, "state").unionByName(state))
+        folder = new_folder()
+        state.write.parquet(f"{self.root}/{folder}/state")
+        stored = self.spark.read.parquet(f"{self.root}/{folder}/state")
+        profile_from_state(stored).write.parquet(f"{self.root}/{folder}/profile")
+        record_version(self.spark, self.root, folder, note=date.isoformat())
         return True
 
-    def _write_profile(self) -> None:
-        state = self._state().drop("file_date")
-        write_profile(profile_from_state(merge_state(state)), self.profile_path)
-
 
 def merge_file_date(spark: SparkSession, hit_log_path: str, store_root: str, date: dt.date) -> bool:
     """The daily job: merge one file date of a stored click log into the profile store.
@@ -157,11 +143,8 @@ def merge_file_date(spark: SparkSession, hit_log_path: str, store_root: str, dat
     from clickwell.sources.lines import read_line_table
 
     use_utc(spark)
-    store = ProfileStore(spark, store_root)
-    if date in store.merged_dates():
-        return False
     lines = read_line_table(spark, hit_log_path).where(F.col("file_name").startswith(f"hits/dt={date.isoformat()}/"))
-    return store.merge(parse_clicks(lines, on_malformed="drop"), date)
+    return ProfileStore(spark, store_root).merge(parse_clicks(lines, on_malformed="drop"), date)
 
 
 def visitor_identity_components(clicks: DataFrame) -> DataFrame:
@@ -201,7 +184,8 @@ def visitor_profile_upsert_from_tables(
     store = ProfileStore(spark, store_path or scratch_path(spark, "visitor_profile_store"))
     # The log is parsed once; each run then takes one file date of it, as a
     # daily job reading only that date's files would.
-    clicks = t.clicks(keep=("file_name",)).withColumn("_file_date", file_date("file_name")).persist()
+    clicks = t.clicks(keep=("file_name",)).withColumn("_file_date", file_date("file_name"))
+    clicks = clicks.select("clickTime", "sessionId", "productUrl", "swId", "_file_date").persist()
     try:
         dates = [r["_file_date"] for r in clicks.select("_file_date").distinct().collect()]
         for date in sorted((d for d in dates if d is not None), reverse=True):

@@ -1,54 +1,65 @@
 """Tables replaced by writing a new version beside the old one.
 
-A job that replaces a table writes ``version=N+1`` under the table folder and
-readers take the highest version, so replacing never deletes what is there:
-a failed write leaves the previous version current, and old versions can be
-cleared by a retention job of the owner's choosing.
+A job that replaces a table writes its rows to a folder of their own and then
+records that folder in the table's manifest, a small table itself. Readers
+trust only the manifest, so a write that fails, at whatever point, leaves the
+previous version current and is not in the way of the next one. Nothing is
+deleted; old versions can be cleared by a retention job of the owner's
+choosing.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-VERSION = "version"
-ATTEMPT = "attempt"
+MANIFEST = "manifest"
+MANIFEST_COLUMNS = "version long, folder string, note string"
 
 
-def partition_values(spark: SparkSession, root: str, column: str) -> set[str]:
-    """Values of a ``column=value`` folder level under ``root``, from the file listing (no job)."""
+def versions(spark: SparkSession, root: str) -> list[Row]:
+    """The recorded versions of the table at ``root``, oldest first: ``version``, ``folder`` and ``note``."""
     try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return set()
-    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
-    return {m.group(1) for f in files for m in [pattern.search(f)] if m}
+        manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(manifest.collect(), key=lambda r: r["version"])
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version stored under ``root`` (None for a new table)."""
-    versions = [int(v) for v in partition_values(spark, root, VERSION)]
-    return max(versions) if versions else None
+def new_folder() -> str:
+    """The name, within a table's folder, of a new folder for one version."""
+    return f"data/{uuid.uuid4().hex}"
+
+
+def record_version(spark: SparkSession, root: str, folder: str, note: str = "") -> int:
+    """Make what was written to ``folder`` the current version of the table; returns its number.
+
+    The entry is a single file, which appears whole or not at all.
+    """
+    known = versions(spark, root)
+    version = known[-1]["version"] + 1 if known else 0
+    entry = spark.range(0, 1, 1, 1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"), F.lit(note).alias("note")
+    )
+    entry.write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    return version
 
 
 def write_version(df: DataFrame, root: str) -> int:
     """Store ``df`` as the next version of the table at ``root``; returns that version."""
-    spark = df.sparkSession
-    last = current_version(spark, root)
-    version = 0 if last is None else last + 1
-    # A folder for each attempt, so that what a failed one leaves is never in the way.
-    attempt = f"{ATTEMPT}={uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}/{attempt}")
-    return version
+    folder = new_folder()
+    df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    return record_version(df.sparkSession, root, folder)
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the table at ``root``, without the version column."""
-    version = current_version(spark, root)
-    if version is None:
+def read_current(spark: SparkSession, root: str, part: str = "") -> DataFrame:
+    """The current version of the table at ``root``, or the ``part`` of it that has a folder of its own."""
+    known = versions(spark, root)
+    if not known:
         raise FileNotFoundError(f"no table stored under {root}")
-    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION, ATTEMPT)
+    return spark.read.parquet(f"{root.rstrip('/')}/{known[-1]['folder']}/{part}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -243,6 +243,7 @@ __all__ = [
     "current_sessions",
     "dedup_messages",
     "hourly_visitor_counts",
+    "late_records_writer",
     "partition_progress",
     "read_appended",
     "read_window_table",
@@ -314,48 +315,47 @@ def sessions_writer(table: str):
     return upsert_writer(table)
 
 
-# Records far behind their partition, with the running maximum in the state store
+# Records far behind their partition ---------------------------------------------
 
-LATE_OUTPUT = "partition int, offset long, timestamp timestamp, lag_ms long"
-LATE_STATE = "max_us long"
+OFFSET_BLOCK = 10_000
 
 
-def _flag_late(late_after_ms: int):
-    import numpy as np
-    import pandas as pd
-
-    def flag(key, batches, state):
-        batch = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-        micros = batch["us"].to_numpy(dtype="int64")
-        ahead = np.maximum.accumulate(micros)
-        previous = np.empty(len(micros), dtype="float64")
-        previous[0] = np.nan
-        previous[1:] = ahead[:-1]
-        if state.exists:
-            previous = np.fmax(previous, float(state.get[0]))
-            state.update((int(max(state.get[0], micros.max())),))
-        else:
-            state.update((int(micros.max()),))
-        lag_ms = (previous - micros) / 1000.0
-        late = lag_ms > late_after_ms
-        yield pd.DataFrame({
-            "partition": batch["partition"].to_numpy()[late],
-            "offset": batch["offset"].to_numpy()[late],
-            "timestamp": pd.to_datetime(micros[late], unit="us", utc=True),
-            "lag_ms": np.floor(lag_ms[late]).astype("int64"),
-        })
-
-    return flag
+def late_records_writer(
+    table: str, newest_table: str, late_after_ms: int = LATE_AFTER_MS, block: int = OFFSET_BLOCK
+):
+    """``foreachBatch`` function storing records far behind the newest earlier record of their partition.
 
+    Each micro-batch cuts a stream partition into blocks of offsets, so that
+    its records are spread over many tasks. The newest record before another
+    one is in an earlier batch, in an earlier block, or before it in its own
+    block. Each batch also stores the newest timestamp of every partition so
+    far, which is all that the next batch needs. The result is exact if each
+    partition arrives in the order of its offsets.
+    """
 
-def stateful_late_records(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """Records more than ``late_after_ms`` behind the newest earlier record of their partition.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select("partition", "offset", "timestamp", F.expr(f"offset div {block}").alias("block"))
+        records = records.persist()
+        try:
+            newest = records.groupBy("partition", "block").agg(F.max("timestamp").alias("newest"))
+            if batch_id > 0:
+                before_batch = batch.sparkSession.read.parquet(f"{newest_table}/{BATCH_COLUMN}={batch_id - 1}")
+                newest = newest.unionByName(before_batch.withColumn("block", F.lit(-1).cast("long")))
+            earlier_blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+            blocks = newest.select("partition", "block", F.max("newest").over(earlier_blocks).alias("before"))
+            in_block = (
+                Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+            )
+            ahead = F.greatest("before", F.max("timestamp").over(in_block))
+            late = (
+                records.join(blocks, ["partition", "block"])
+                .withColumn("lag_ms", F.unix_millis(ahead) - F.unix_millis("timestamp"))
+                .where(F.col("lag_ms") > late_after_ms)
+                .select("partition", "offset", "timestamp", "lag_ms")
+            )
+            write_batch(late, table, batch_id)
+            write_batch(newest.groupBy("partition").agg(F.max("newest").alias("newest")), newest_table, batch_id)
+        finally:
+            records.unpersist()
 
-    The running maximum timestamp of each stream partition is state; a
-    micro-batch orders each partition's new records by offset and compares
-    each with the maximum before it. One state row per partition.
-    """
-    records = messages.select("partition", "offset", F.unix_micros("timestamp").alias("us"))
-    return records.groupBy("partition").applyInPandasWithState(
-        _flag_late(late_after_ms), LATE_OUTPUT, LATE_STATE, "append", "NoTimeout"
-    )
+    return process

@@ -106,6 +106,29 @@ def test_profile_merge_is_order_free_and_idempotent(spark):
     assert sorted(tuple(r) for r in store.profile().collect()) == expected
 
 
+def test_a_profile_merge_that_fails_midway_can_be_repeated(spark, monkeypatch):
+    rows = [(i, f, i + 1, v) for i, (f, v) in enumerate(_profile_lines())]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, value string")
+    store = ProfileStore(spark, tempfile.mkdtemp(prefix="profile-"))
+    first, *others = (dt.date(2025, 11, d) for d in (1, 2, 3))
+    of = lambda date: parse_clicks(lines.where(F.col("file_name").contains(date.isoformat())))
+    store.merge(of(first), first)
+    before = sorted(tuple(r) for r in store.profile().collect())
+
+    def lost(state):
+        raise RuntimeError("lost between state and profile")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("clickwell.plans.visitors.profile_from_state", lost)
+        with pytest.raises(RuntimeError):
+            store.merge(of(others[0]), others[0])
+    assert store.merged_dates() == {first}
+    assert sorted(tuple(r) for r in store.profile().collect()) == before
+    assert all(store.merge(of(date), date) for date in others)
+    expected = sorted(tuple(r) for r in visitor_profile(parse_clicks(lines)).collect())
+    assert sorted(tuple(r) for r in store.profile().collect()) == expected
+
+
 def test_dedup_latest_table_is_replaced(spark):
     lines = line_df(spark, USER_LINES + ["U1\t09-Apr-84\tM", "u1\t\tF"])
     users = visitor_dimension(lines, as_of=AS_OF, keep=("file_name", "line_no"))
