@@ -227,7 +227,7 @@ def rotating_schedules(docs: DataFrame) -> DataFrame:
 
 def source_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of 1.5 times all words takes of each of the ``documents``."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     mixed = mix(docs, rotating_schedules(docs), keep_unused=True)
     return mixed.where("_copy IS NULL OR _copy = 1").select(
         "doc_id",

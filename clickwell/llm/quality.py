@@ -141,7 +141,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of all ``documents``, learnt from the ``labels`` of some."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     model = co_train(docs.join(labels, "doc_id"), docs.join(labels, "doc_id", "left_anti"))
     return score_quality(docs, model).withColumn("is_good", F.col("quality_score") >= 0.5)
