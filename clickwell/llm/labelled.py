@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample(rows: DataFrame, size: int, *key: str) -> pd.DataFrame:
+def choose(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """About ``size`` rows chosen by a hash of their ``key`` columns, or all if there are fewer; reruns agree."""
     count = rows.count()
     luck = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows if count <= size else rows.where(luck < size / count)
-    return chosen.toPandas().sort_values(list(key), ignore_index=True)
+    return rows if count <= size else rows.where(luck < size / count)
+
+
+def sample(rows: DataFrame, size: int, *key: str) -> pd.DataFrame:
+    """The rows that ``choose`` gives, on the driver, in the order of their ``key`` columns."""
+    return choose(rows, size, *key).toPandas().sort_values(list(key), ignore_index=True)
+
+
+def with_chosen(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """``docs`` joined by ``doc_id`` to about ``size`` of the distinct rows of ``keys``.
+
+    Choosing before the join bounds what is broadcast, so no text is shuffled.
+    """
+    return docs.join(F.broadcast(choose(keys.distinct(), size, "doc_id")), "doc_id")

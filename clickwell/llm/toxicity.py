@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwell.llm.labelled import sample
+from clickwell.llm.labelled import sample, with_chosen
 from clickwell.llm.linear import LinearModel, fit, sigmoid
 from clickwell.llm.tables import read_table
 
@@ -86,7 +86,8 @@ def toxicity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "toxic", (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_junk")
     )
     categories = ["toxic", "toxic_junk"]
-    scores = predict(docs, train_chain(docs.join(labels, "doc_id"), categories), categories)
+    labelled = with_chosen(docs, labels.dropna(), TRAINING_ROWS)
+    scores = predict(docs, train_chain(labelled, categories), categories)
     return scores.select(
         "doc_id",
         (F.col("toxic") >= 0.5).alias("is_toxic"),
