@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwell.llm.labelled import sample
+from clickwell.llm.labelled import sample, with_chosen
 from clickwell.llm.linear import LinearModel, fit, sigmoid
 from clickwell.llm.tables import read_table
 
@@ -143,5 +143,8 @@ def quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of all ``documents``, learnt from the ``labels`` of some."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = co_train(docs.join(labels, "doc_id"), docs.join(labels, "doc_id", "left_anti"))
+    unlabelled = docs.select("doc_id").join(labels, "doc_id", "left_anti")
+    model = co_train(
+        with_chosen(docs, labels.dropna(), TRAINING_ROWS), with_chosen(docs, unlabelled, UNLABELLED_ROWS)
+    )
     return score_quality(docs, model).withColumn("is_good", F.col("quality_score") >= 0.5)
