@@ -8,9 +8,10 @@ automaton of a sample finds these phrases in one step per letter.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
@@ -24,28 +25,42 @@ from clickwell.llm.tables import read_table
 UNKNOWN = "und"
 SAMPLE_CHARS = 24_000
 EXCERPT_CHARS = 300
-SYMBOLS = 64
 # Texts are parsed in windows of this many letters, side by side; each starts a new phrase.
 WINDOW = 256
 NEW_PHRASE = 1 << 30
 
 
+@dataclass(frozen=True)
+class PhraseTable:
+    """The automaton of a language's sample, where a letter that ends a match starts the next phrase.
+
+    A symbol is read as two digits, ``high`` and ``low``, so that the table stays
+    small however many letters a script has: ``first`` leads from a state and the
+    high digit to a row of ``second``, and that leads with the low digit to the next
+    state. A transition that begins a new phrase has the bit ``NEW_PHRASE`` set.
+    """
+
+    high: np.ndarray
+    low: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the transitions of its sample's automaton, over shared symbols.
+    """For each language the phrases of its sample, over shared symbols.
 
-    ``symbols`` maps code points to symbols: 0 for anything but letters, the
-    last for letters that no sample has. A transition that begins a new phrase
-    has the bit ``NEW_PHRASE`` set.
+    ``symbols`` maps code points to symbols: 0 for anything but letters, one for
+    each letter of any sample, and the last for letters that no sample has.
     """
 
     languages: list[str]
     symbols: np.ndarray
-    tables: list[np.ndarray]
+    tables: list[PhraseTable]
 
 
-def _suffix_automaton(sample: list[int], n_symbols: int) -> np.ndarray:
-    """Transitions (state, symbol) -> state of the automaton of all substrings; 0 where there is none."""
+def _suffix_automaton(sample: list[int]) -> list[dict[int, int]]:
+    """For each state of the automaton of all substrings, the next state by symbol."""
     links, lengths, moves = [-1], [0], [{}]
     last = 0
     for symbol in sample:
@@ -72,19 +87,31 @@ def _suffix_automaton(sample: list[int], n_symbols: int) -> np.ndarray:
                 target = split
             links[new] = target
         last = new
-    table = np.zeros((len(moves), n_symbols), np.int32)
-    for state, out in enumerate(moves):
-        table[state, list(out)] = list(out.values())
-    return table
-
-
-def _phrase_table(sample: np.ndarray, n_symbols: int) -> np.ndarray:
-    """The automaton of a sample, where a letter that ends a match starts the next phrase."""
-    table = _suffix_automaton(sample.tolist(), n_symbols)
-    restart = table[0] | NEW_PHRASE
-    table[0] = restart
-    table[1:] = np.where(table[1:] == 0, restart, table[1:])
-    return table.ravel()
+    return moves
+
+
+def _phrase_table(sample: np.ndarray, n_symbols: int) -> PhraseTable:
+    """The table of a sample of symbols; those that it lacks are all the same to it."""
+    letters = np.unique(sample)
+    own = np.zeros(n_symbols, np.int32)
+    own[letters] = np.arange(1, len(letters) + 1)
+    base = isqrt(len(letters)) + 1
+    moves = _suffix_automaton(own[sample].tolist())
+    states = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
+    symbols = np.fromiter(chain.from_iterable(moves), np.int64, len(states))
+    targets = np.fromiter(chain.from_iterable(m.values() for m in moves), np.int64, len(states)) * base
+    at_start = states == 0
+    restart = np.full(base * base, NEW_PHRASE, np.int32)
+    restart[symbols[at_start]] = targets[at_start] | NEW_PHRASE
+    restart = restart.reshape(base, base)
+    # The first rows only restart; each state and high digit that go on have a row of their own.
+    states, symbols, targets = states[~at_start], symbols[~at_start], targets[~at_start]
+    used, row = np.unique(states * base + symbols // base, return_inverse=True)
+    first = np.tile(np.arange(base, dtype=np.int32), len(moves))
+    first[used] = base + np.arange(len(used))
+    second = np.concatenate([restart, restart[used % base]])
+    second[base + row, symbols % base] = targets
+    return PhraseTable(own // base, own % base, first * base, second.ravel())
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -124,12 +151,11 @@ def train(
         if sum(map(len, parts[lang])) < sample_chars:
             parts[lang].append(part)
     texts = [" ".join(p) for p in parts.values()]
-    letters = Counter(c for t in texts for c in t.lower() if c.isalpha())
-    symbols = np.zeros(0x110000, np.uint8)
-    symbols[[c for c in range(0x110000) if chr(c).isalpha()]] = SYMBOLS - 1
-    for number, (letter, _) in enumerate(letters.most_common(SYMBOLS - 2), start=1):
-        symbols[ord(letter)] = number
-    tables = [_phrase_table(_squeezed(symbols[_code_points(t)]), SYMBOLS) for t in texts]
+    letters = sorted({c for t in texts for c in t.lower() if c.isalpha()})
+    symbols = np.zeros(0x110000, np.int32)
+    symbols[[c for c in range(0x110000) if chr(c).isalpha()]] = len(letters) + 1
+    symbols[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+    tables = [_phrase_table(_squeezed(symbols[_code_points(t)]), len(letters) + 2) for t in texts]
     return LanguageModel(list(parts), symbols, tables)
 
 
@@ -147,19 +173,20 @@ def count_phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
     has_letter = np.array([bool(c.any()) for c in coded], bool)
     windows = np.array([-(-len(c) // WINDOW) for c in coded], np.int64)
     # Windows are padded with what lies between words, so padding costs all languages alike.
-    grid = np.zeros((int(windows.sum()), WINDOW), np.uint8)
+    grid = np.zeros((int(windows.sum()), WINDOW), np.int32)
     row = 0
     for symbols, n in zip(coded, windows):
         grid[row : row + n].ravel()[: len(symbols)] = symbols
         row += n
-    steps = np.ascontiguousarray(grid.T).astype(np.int32)
+    steps = np.ascontiguousarray(grid.T)
     owner = np.repeat(np.arange(len(texts)), windows)
     counts = np.zeros((len(texts), len(model.languages)))
     for number, table in enumerate(model.tables):
         state = np.zeros(len(grid), np.int32)
         phrases = np.zeros(len(grid), np.int32)
         for symbol in steps:
-            state = table[state * SYMBOLS + symbol]
+            row = table.first[state + table.high[symbol]]
+            state = table.second[row + table.low[symbol]]
             phrases += state >> 30
             state &= NEW_PHRASE - 1
         counts[:, number] = np.bincount(owner, phrases, len(texts))
