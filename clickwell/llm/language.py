@@ -126,23 +126,34 @@ def train(
     """Learn the languages in ``lang`` from about ``sample_chars`` characters of ``text`` each.
 
     The sample is made of excerpts of at most ``excerpt_chars`` characters
-    around random places of random rows, about twice as many as are needed, so
-    that what reaches the driver has a fixed size per language. Rows without
-    language or text are left out.
+    around random places of random texts, about twice as many as are needed, so
+    that what reaches the driver has a fixed size per language. Copies of a text
+    count once, and where a language has few texts, each gives several excerpts.
+    Rows without language or text are left out.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text rlike '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    wanted = 2 * sample_chars / excerpt_chars
+    counts = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect()}
+    wanted = max(2 * sample_chars / excerpt_chars, 20)
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = F.lit(False)
     for lang, count in counts.items():
-        chosen |= (F.col("lang") == lang) & (luck * count < max(wanted, 20))
-    start = F.floor(
-        F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - excerpt_chars, F.lit(1)))
-    ).cast("int")
+        chosen |= (F.col("lang") == lang) & (luck * count < wanted)
+    most = F.lit(1)
+    few = rows.where(F.col("lang").isin([lang for lang, count in counts.items() if count < wanted]))
+    for lang, number in _excerpts_per_text(few, wanted, excerpt_chars).items():
+        most = F.when(F.col("lang") == lang, number).otherwise(most)
+    # A text is cut into as many sections as it gives excerpts, each from a random place of its section.
+    number = F.least(most, F.ceil(F.length("text") / excerpt_chars)).cast("int")
+    section = F.floor(F.length("text") / F.col("number"))
+
+    def excerpt(i: Column) -> Column:
+        skipped = F.pmod(F.xxhash64(i, "text"), F.greatest(section - excerpt_chars, F.lit(1)))
+        return F.substring("text", ((i - 1) * section + skipped + 1).cast("int"), F.lit(excerpt_chars))
+
     excerpts = (
         rows.where(chosen)
-        .select("lang", F.substring("text", start + 1, F.lit(excerpt_chars)).alias("part"))
+        .withColumn("number", number)
+        .select("lang", F.explode(F.transform(F.sequence(F.lit(1), "number"), excerpt)).alias("part"))
         .distinct()
         .collect()
     )
@@ -159,6 +170,18 @@ def train(
     return LanguageModel(list(parts), symbols, tables)
 
 
+def _excerpts_per_text(few: DataFrame, wanted: float, excerpt_chars: int) -> dict[str, int]:
+    """For each language of few texts, how many excerpts a text gives at most so that all give ``wanted``."""
+    texts = F.collect_set(F.struct(F.xxhash64("text"), F.length("text")))
+    numbers = {}
+    for lang, found in few.groupBy("lang").agg(texts).collect():
+        pieces = [-(-length // excerpt_chars) for _, length in found]
+        numbers[lang] = 1
+        while numbers[lang] < max(pieces) and sum(min(numbers[lang], p) for p in pieces) < wanted:
+            numbers[lang] += 1
+    return numbers
+
+
 def _squeezed(symbols: np.ndarray) -> np.ndarray:
     """Without repeats of the symbol for what lies between words."""
     if len(symbols) == 0:
