@@ -206,8 +206,8 @@ def load_model(path: str | None = None) -> PieceModel:
         return PieceModel(file.read())
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``ids`` and ``restored`` of every row of ``docs``.
+def encode(docs: DataFrame, model: PieceModel, *also: str) -> DataFrame:
+    """``doc_id``, the columns ``also``, ``ids`` and ``restored`` of every row of ``docs``.
 
     ``ids`` are those of the whole ``text``: null for a null text, none for an
     empty one. ``restored`` says whether decoding them gives the text back; a
@@ -215,6 +215,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = ["doc_id", *also]
     ids_type = pa.list_(pa.int32())
 
     def pieces(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
@@ -241,15 +242,15 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                 ).cast(ids_type)
                 restored = [t is None or learnt.decode(i) == t for t, i in zip(texts, found)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), ids, pa.array(restored, pa.bool_())],
-                    ["doc_id", "ids", "restored"],
+                    [*(batch.column(c).slice(at, len(texts)) for c in kept), ids, pa.array(restored, pa.bool_())],
+                    [*kept, "ids", "restored"],
                 )
                 at += len(texts)
 
     schema = T.StructType(
-        [docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
+        [*(docs.schema[c] for c in kept), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
     )
-    return docs.select("doc_id", "text").mapInArrow(encode_batches, schema)
+    return docs.select(*kept, "text").mapInArrow(encode_batches, schema)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -6,7 +6,8 @@ are written as Parquet, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.llm import language, mixing, personal_data, sentencepiece, simhash
@@ -41,9 +42,29 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.rotating_schedules(docs)).select(*docs.columns)
 
 
+def stored_order(docs: DataFrame) -> Column:
+    """A number that rises, with gaps, in the order in which the rows of ``docs`` were written.
+
+    Spark reads files in any order, but their names count the tasks that wrote
+    them and the files of each task. Rows that are not from such files are
+    numbered in the order in which they are read.
+    """
+    as_read = F.monotonically_increasing_id()
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file["row_index"])
+    except AnalysisException:
+        return as_read
+    part = lambda group: F.regexp_extract(file["file_name"], r"^part-(\d+)-.*?(?:-c(\d+))?(?:\.\w+)*$", group)
+    task, number = part(1).try_cast("long"), F.coalesce(part(2).try_cast("long"), F.lit(0))
+    # 21 bits for the task, 12 for its file and 30 for the row.
+    return F.coalesce(F.shiftleft(task, 42) + F.shiftleft(number, 30) + file["row_index"], as_read)
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
-    return sentencepiece.encode(docs, sentencepiece.load_model())
+    """Turn the texts into token ids, each with its ``position`` in the training order."""
+    placed = docs.withColumn("position", stored_order(docs))
+    return sentencepiece.encode(placed, sentencepiece.load_model(), "position")
 
 
 STAGES = [
@@ -56,7 +77,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of the ``documents`` in the folder ``sf_dir`` after all stages."""
+    """The token ids of the ``documents`` in the folder ``sf_dir`` after all stages.
+
+    Sorted by ``position`` they are in training order.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     folder = scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
