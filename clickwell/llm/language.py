@@ -118,6 +118,10 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def train(
     labelled: DataFrame,
     sample_chars: int = SAMPLE_CHARS,
@@ -131,7 +135,7 @@ def train(
     count once, and where a language has few texts, each gives several excerpts.
     Rows without language or text are left out.
     """
-    rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text rlike '\\\\p{L}'")
+    rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect()}
     wanted = max(2 * sample_chars / excerpt_chars, 20)
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)

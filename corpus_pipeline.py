@@ -15,8 +15,14 @@ from clickwell.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without a recognisable one go."""
-    found = language.identify(docs, language.train(docs), "_lang", "_lang_score")
+    """Set ``lang`` to the language of the text; documents without a recognisable one go.
+
+    The languages are learnt from ``lang``. If it names none, all texts with a letter stay as they are.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify(docs, model, "_lang", "_lang_score")
     return found.where(F.col("_lang") != language.UNKNOWN).select(
         *(F.col("_lang").alias(c) if c == "lang" else F.col(c) for c in docs.columns)
     )

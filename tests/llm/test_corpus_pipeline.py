@@ -32,3 +32,9 @@ def test_documents_without_files_are_placed_as_they_are_read(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
     got = corpus_pipeline.encode_texts(spark, docs, "").collect()
     assert [r["doc_id"] for r in sorted(got, key=lambda r: r["position"])] == list(range(50))
+
+
+def test_texts_stay_if_no_language_is_named(spark):
+    rows = [(0, "Some words.", None), (1, "größer", None), (2, "12 - 3", None), (3, "", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.identify_language(spark, docs, "").collect() == docs.where("doc_id < 2").collect()
