@@ -4,9 +4,9 @@ Every text becomes the set of its distinct shingles, and every set a short list
 of minwise tokens; two sets agree in a token as often as they are similar. Each
 of several independent trees sends a set down a few branches, chosen by hashes
 of its tokens, so that similar sets meet in the same nodes. Small nodes are
-compared exhaustively. In a large node, sets close to one of its members, the
-pivot, are grouped with it, those so close that all their partners are grouped
-too go no further, and the rest branches again.
+compared exhaustively. In a large node, sets close to its centre, made of the
+most frequent tokens, form a group. Sets so close that all their partners are in
+the group too go no further, and the rest branches again.
 
 The groups found this way hold every linked pair, but also pairs that only look
 alike. The full sets of each group are therefore compared exactly, in blocks of
@@ -168,57 +168,55 @@ def _compare_small_nodes(members: DataFrame, least: float) -> DataFrame:
 
 
 def _branch_large_nodes(members: DataFrame, near: float, core: float) -> DataFrame:
-    """Group sets with the pivot of their node and send the rest on.
+    """Group the sets around the centre of their node and send the rest on.
 
-    Returns rows ``node, set_id, sketch, pivot``: with a ``pivot`` they are
-    links, else members of new nodes.
+    Returns rows ``node, set_id, sketch``. Without a ``sketch`` they say that the
+    set is in the group of ``node``, else that it is a member of the new ``node``.
     """
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sketches = _sketches(batch["sketch"])
-            agree = (sketches == _sketches(batch["pivot_sketch"])).mean(axis=1)
-            linked = np.flatnonzero(agree >= near)
-            rest = np.flatnonzero(agree < core)
-            rows, children = branches(batch["node"].to_numpy().view(np.uint64)[rest], sketches[rest])
-            took = pa.array(np.concatenate([linked, rest[rows]]))
+            sketches, nodes = _sketches(batch["sketch"]), batch["node"].to_numpy()
+            agree = (sketches == _sketches(batch["centre"])).mean(axis=1)
+            grouped, rest = np.flatnonzero(agree >= near), np.flatnonzero(agree < core)
+            rows, children = branches(nodes[rest].view(np.uint64), sketches[rest])
             yield pa.RecordBatch.from_pydict({
-                "node": pa.array(np.concatenate([np.zeros(len(linked), np.int64), children.view(np.int64)])),
-                "set_id": batch["set_id"].take(took),
-                "sketch": batch["sketch"].take(took),
-                "pivot": pa.concat_arrays([batch["pivot"].take(pa.array(linked)), pa.nulls(len(rows), pa.int64())]),
+                "node": np.concatenate([nodes[grouped], children.view(np.int64)]),
+                "set_id": batch["set_id"].take(pa.array(np.concatenate([grouped, rest[rows]]))),
+                "sketch": pa.concat_arrays([
+                    pa.nulls(len(grouped), pa.binary()), batch["sketch"].take(pa.array(rest[rows]))
+                ]),
             })
 
-    pivots = members.groupBy("node").agg(F.min_by(F.struct("set_id", "sketch"), "set_id").alias("first")).select(
-        "node", F.col("first.set_id").alias("pivot"), F.col("first.sketch").alias("pivot_sketch")
-    )
-    return members.join(pivots, "node").mapInArrow(of_batch, "node long, set_id long, sketch binary, pivot long")
+    centre = F.concat(*(F.mode(F.substring("sketch", place + 1, 1)) for place in range(TOKENS)))
+    centres = members.groupBy("node").agg(centre.alias("centre"))
+    return members.join(bounded_broadcast(centres), "node").mapInArrow(of_batch, "node long, set_id long, sketch binary")
 
 
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """``left, right``: links that join all sets of ``similarity`` or more, and some others.
 
-    ``sets`` holds each shingle set once, with its ``set_id``, ``sketch`` and
+    Some links lead over nodes of the trees instead of sets. ``sets`` holds each shingle set once, with its ``set_id``, ``sketch`` and
     first ``nodes``.
     """
     # The share of equal tokens stays within five standard deviations of the similarity.
     slack = 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
     least = similarity - slack
-    # Dissimilarities add up at most, so partners of a set in the core are near the pivot.
+    # Shares of different tokens add up at most, so partners of a set in the core are near the centre.
     near = max(0.3, least - 0.25)
     core = near + (1 - similarity) + slack
     links = []
     members = sets.select(F.explode("nodes").alias("node"), "set_id", "sketch")
     while True:
         large = members.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node").checkpoint()
-        links.append(_compare_small_nodes(members.join(large, "node", "left_anti"), least))
         if large.isEmpty():
+            links.append(_compare_small_nodes(members, least))
             break
+        large = bounded_broadcast(large)
+        links.append(_compare_small_nodes(members.join(large, "node", "left_anti"), least))
         found = _branch_large_nodes(members.join(large, "node"), near, core).checkpoint()
-        links.append(found.where("pivot <> set_id").select(F.col("pivot").alias("left"), F.col("set_id").alias("right")))
-        members = found.where("pivot IS NULL").select("node", "set_id", "sketch")
+        links.append(found.where("sketch IS NULL").select(F.col("node").alias("left"), F.col("set_id").alias("right")))
+        members = found.where("sketch IS NOT NULL")
     joined = links[0]
     for more in links[1:]:
         joined = joined.unionByName(more)
