@@ -26,8 +26,9 @@ SHARDS = 3
 SLICE_WORDS = 1_000_000
 #: Phrases share the places of a table of fixed size, which every task gets. It holds the step from
 #: which longer phrases are counted. A phrase that shares its place may let longer ones be counted
-#: in vain; they still see every shard once, so no count changes.
-PLACES = 1 << 24
+#: in vain; they still see every shard once, so no count changes. With many more frequent phrases
+#: than places, almost all phrases would be counted: raise the least count as the corpus grows.
+PLACES = 1 << 22
 NEVER = 255
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -133,6 +134,7 @@ def phrase_counts(docs: DataFrame, least_count: int, max_words: int) -> tuple[Da
             .where(~F.col("done") | (F.col("count") >= least_count))
             .write.parquet(path)
         )
+        shared.destroy()
         so_far = spark.read.parquet(path)
         unfinished, done = so_far.where("NOT done").drop("done"), so_far.where("done").drop("done")
         finished.append(done)
@@ -220,6 +222,7 @@ def collocations(docs: DataFrame, least_count: int = 100, max_words: int = 5, to
         _namer(max_words, lambda: shared.value),
         "lang string, words long, key long, phrase string, firsts array<long>, rests array<long>",
     ).write.parquet(names_path)
+    shared.destroy()
     written = docs.sparkSession.read.parquet(names_path)
     words = written.groupBy("lang").agg(F.sum("words").alias("n"))
     names = written.where("key IS NOT NULL").drop("words").dropDuplicates(["key"])
