@@ -22,12 +22,12 @@ from clickwell.llm.tables import read_table
 from clickwell.session import scratch_path
 
 SHARDS = 3
-#: Words that a task counts at once; pieces of text stay whole.
-SLICE_WORDS = 1_000_000
+#: Bytes of text that a task takes at once; texts stay whole.
+SLICE_BYTES = 8_000_000
 #: Phrases share the places of a table of fixed size, which every task gets. It holds the step from
-#: which longer phrases are counted. A phrase that shares its place may let longer ones be counted
-#: in vain; they still see every shard once, so no count changes. With many more frequent phrases
-#: than places, almost all phrases would be counted: raise the least count as the corpus grows.
+#: which longer phrases are counted. A phrase that shares both its places may let longer ones be
+#: counted in vain; they still see every shard once, so no count changes. With many more frequent
+#: phrases than places, most phrases would be counted: raise the least count as the corpus grows.
 PLACES = 1 << 22
 NEVER = 255
 
@@ -37,65 +37,76 @@ _LOWER_WORDS = bytes.maketrans(
 )
 
 
-class Slice:
-    """Words of one language in a row, with hashes of the phrases that start at each."""
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Well-spread hashes of 64-bit numbers."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return numbers ^ (numbers >> np.uint64(29))
+
+
+def _starts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The step from which phrases that contain those with the hashes ``keys`` are counted."""
+    places = np.uint64(len(table))
+    return np.maximum(table[keys % places], table[(keys >> np.uint64(32)) % places])
 
-    def __init__(self, lang: str, words: list[bytes], pieces: list[int]):
-        self.lang, self.words = lang, words
-        lengths = np.array(pieces, np.int64)
+
+class Slice:
+    """The words of some texts of one language, in a row."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.lang = lang
+        letters = b"\n".join(texts).translate(_LOWER_WORDS)
+        self.words = letters.split()
+        marks = np.frombuffer(letters, np.uint8)
+        in_word = np.concatenate([[False], (marks != ord(" ")) & (marks != ord("\n"))])
+        piece = np.cumsum(marks == ord("\n"), dtype=np.int32)[in_word[1:] & ~in_word[:-1]]
         #: Words from each on to the end of its piece.
-        self.room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        self.hashes = self._mixed(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
-        self.keys = [self.hashes]
-
-    @staticmethod
-    def _mixed(numbers: np.ndarray) -> np.ndarray:
-        numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return numbers ^ (numbers >> np.uint64(29))
-
-    def phrases(self, size: int) -> np.ndarray:
-        """Hashes of the phrases of ``size`` words; where a piece is too short they mean nothing."""
-        while len(self.keys) < size:
-            last = self.keys[-1][:-1]
-            self.keys.append(self._mixed(last * np.uint64(0x9E3779B97F4A7C15) + self.hashes[len(self.keys) :]))
-        return self.keys[size - 1]
-
-
-def slices(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Slice]:
-    """The words of the columns ``lang`` and ``text``; a slice ends with the piece that fills it."""
+        self.room = np.searchsorted(piece, piece, "right") - np.arange(len(piece))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        self.hashes = _mixed(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words that start at the words ``at``."""
+        keys = self.hashes[at]
+        for place in range(1, size):
+            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + place])
+        return keys
+
+    def phrases(self, table: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size, the places and hashes of the phrases that may count, and the steps from which they do."""
+        at, keys, since = np.arange(len(self.words)), self.hashes, np.zeros(len(self.words), np.uint8)
+        for size in range(1, max_words + 1):
+            yield size, at, keys, since
+            starts = np.full(len(self.words) + 1, NEVER, np.uint8)
+            starts[at] = _starts(table, keys)
+            longer = np.maximum(starts[:-1], starts[1:])
+            at = np.flatnonzero((longer != NEVER) & (self.room > size))
+            keys, since = self.keys(at, size + 1), longer[at]
+
+
+def slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Slice]:
+    """The words of the columns ``lang`` and ``text``."""
     for batch in batches:
         langs, texts = batch["lang"].to_pylist(), batch["text"]
         for lang in sorted(set(langs)):
-            words, pieces = [], []
+            part, size = [], 0
             for row in (i for i, own in enumerate(langs) if own == lang):
-                for piece in (texts[row].as_py() or "").encode().translate(_LOWER_WORDS).split(b"\n"):
-                    found = piece.split()
-                    if found:
-                        words += found
-                        pieces.append(len(found))
-                        if len(words) >= most_words:
-                            yield Slice(lang, words, pieces)
-                            words, pieces = [], []
-            if words:
-                yield Slice(lang, words, pieces)
+                part.append((texts[row].as_py() or "").encode())
+                size += len(part[-1])
+                if size >= most_bytes:
+                    yield Slice(lang, part)
+                    part, size = [], 0
+            if part:
+                yield Slice(lang, part)
 
 
 def _counter(step: int, max_words: int, starts: Callable[[], np.ndarray]) -> Callable:
     """A function that counts the phrases whose turn it is in ``step``: ``key, size, since, count``."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = starts()
-        for part in slices(batches, SLICE_WORDS):
-            since = np.zeros(len(part.words), np.uint8)
-            for size in range(1, max_words + 1):
-                if size > 1:
-                    shorter = table[part.phrases(size - 1) % np.uint64(PLACES)]
-                    since = np.maximum(shorter[:-1], shorter[1:])
-                if not len(since):
-                    break
-                turn = (part.room[: len(since)] >= size) & (since <= step) & (since.astype(int) + SHARDS > step)
-                keys, first, counts = np.unique(part.phrases(size)[turn], return_index=True, return_counts=True)
+        for part in slices(batches, SLICE_BYTES):
+            for size, _, keys, since in part.phrases(starts(), max_words):
+                turn = (since <= step) & (since > step - SHARDS)
+                keys, first, counts = np.unique(keys[turn], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_pydict({
                     "key": keys.view(np.int64),
                     "size": np.full(len(keys), size, np.int8),
@@ -141,6 +152,7 @@ def phrase_counts(docs: DataFrame, least_count: int, max_words: int) -> tuple[Da
         # One row for each place at most, however many phrases there are.
         reached = (
             so_far.where(F.col("count") >= least_count)
+            .select("size", F.explode(F.array("key", F.shiftrightunsigned("key", 32))).alias("key"))
             .groupBy(F.pmod("key", F.lit(PLACES)).cast("int").alias("place"))
             .agg(F.min("size").alias("size"))
             .toArrow()
@@ -166,21 +178,27 @@ def _namer(max_words: int, starts: Callable[[], np.ndarray]) -> Callable:
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = starts()
-        for part in slices(batches, SLICE_WORDS):
+        for part in slices(batches, SLICE_BYTES):
             rows = [{"lang": part.lang, "words": len(part.words)}]
-            for size in range(2, min(max_words, len(part.words)) + 1):
-                keys = part.phrases(size)
-                named = np.flatnonzero((part.room[: len(keys)] >= size) & (table[keys % np.uint64(PLACES)] != NEVER))
-                signed = [k.view(np.int64) for k in part.keys]
-                for at in named[np.unique(keys[named], return_index=True)[1]].tolist():
-                    rows.append({
+            for size, at, keys, _ in part.phrases(starts(), max_words):
+                named = np.flatnonzero(_starts(starts(), keys) != NEVER) if size > 1 else at[:0]
+                keys, first = np.unique(keys[named], return_index=True)
+                at = at[named][first]
+                parts = lambda start, length: part.keys(at + start, length).view(np.int64)
+                firsts = np.array([parts(0, cut) for cut in range(1, size)]).T
+                rests = np.array([parts(cut, size - cut) for cut in range(1, size)]).T
+                rows += [
+                    {
                         "lang": part.lang,
-                        "key": int(signed[size - 1][at]),
-                        "phrase": b" ".join(part.words[at : at + size]).decode(),
-                        "firsts": [int(signed[cut - 1][at]) for cut in range(1, size)],
-                        "rests": [int(signed[size - cut - 1][at + cut]) for cut in range(1, size)],
-                    })
+                        "key": key,
+                        "phrase": b" ".join(part.words[start : start + size]).decode(),
+                        "firsts": own_firsts,
+                        "rests": own_rests,
+                    }
+                    for key, start, own_firsts, own_rests in zip(
+                        keys.view(np.int64).tolist(), at.tolist(), firsts.tolist(), rests.tolist()
+                    )
+                ]
             yield pa.RecordBatch.from_pylist(rows, _NAMES)
 
     return of_batches

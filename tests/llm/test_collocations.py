@@ -66,7 +66,7 @@ def test_phrases_equal_a_count_of_all_phrases(spark, rows):
 
 def test_shared_places_change_no_count(spark, rows, monkeypatch):
     monkeypatch.setattr(mined, "PLACES", 32)
-    monkeypatch.setattr(mined, "SLICE_WORDS", 50)
+    monkeypatch.setattr(mined, "SLICE_BYTES", 500)
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert found(docs, 12, 4, 1000) == brute_force(rows, 12, 4, 1000)
 
