@@ -77,7 +77,7 @@ class Slice:
         for size in range(1, max_words + 1):
             yield size, at, keys, since
             starts = np.full(len(self.words) + 1, NEVER, np.uint8)
-            starts[at] = _starts(table, keys)
+            starts[at] = np.maximum(_starts(table, keys), since)
             longer = np.maximum(starts[:-1], starts[1:])
             at = np.flatnonzero((longer != NEVER) & (self.room > size))
             keys, since = self.keys(at, size + 1), longer[at]
@@ -117,8 +117,14 @@ def _counter(step: int, max_words: int, starts: Callable[[], np.ndarray]) -> Cal
     return of_batches
 
 
+def _both_places() -> Column:
+    """The places of the phrase ``key`` in the table, a row for each."""
+    halves = F.array("key", F.shiftrightunsigned("key", 32))
+    return F.explode(F.transform(halves, lambda half: F.pmod(half, F.lit(PLACES)).cast("int"))).alias("place")
+
+
 def phrase_counts(docs: DataFrame, least_count: int, max_words: int) -> tuple[DataFrame, np.ndarray]:
-    """``key, size, count`` of all phrases that occur ``least_count`` times, and a table of their places.
+    """``key, size, count`` of all phrases that occur ``least_count`` times, and the table of places.
 
     ``docs`` has the columns ``lang``, without nulls, and ``text``.
     """
@@ -150,19 +156,13 @@ def phrase_counts(docs: DataFrame, least_count: int, max_words: int) -> tuple[Da
         unfinished, done = so_far.where("NOT done").drop("done"), so_far.where("done").drop("done")
         finished.append(done)
         # One row for each place at most, however many phrases there are.
-        reached = (
-            so_far.where(F.col("count") >= least_count)
-            .select("size", F.explode(F.array("key", F.shiftrightunsigned("key", 32))).alias("key"))
-            .groupBy(F.pmod("key", F.lit(PLACES)).cast("int").alias("place"))
-            .agg(F.min("size").alias("size"))
-            .toArrow()
-        )
-        places = reached["place"].to_numpy()
-        new = table[places] == NEVER
-        table = table.copy()
-        table[places[new]] = step + 1
-        if (reached["size"].to_numpy()[new] < max_words).any():
+        reached = so_far.where((F.col("count") >= least_count) & (F.col("size") < max_words))
+        places = reached.select(_both_places()).distinct().toArrow()["place"].to_numpy()
+        new = places[table[places] == NEVER]
+        if len(new):
             latest = step + 1
+            table = table.copy()
+            table[new] = latest
         step += 1
     totals = finished[0]
     for more in finished[1:]:
@@ -170,8 +170,8 @@ def phrase_counts(docs: DataFrame, least_count: int, max_words: int) -> tuple[Da
     return totals.select("key", "size", "count"), table
 
 
-def _namer(max_words: int, starts: Callable[[], np.ndarray]) -> Callable:
-    """A function that writes out phrases with a place in the table, and counts words.
+def _namer(max_words: int, tables: Callable[[], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """A function that writes out phrases with places in the second table, and counts words.
 
     Returns ``lang, words`` and ``lang, key, phrase, firsts, rests``; the last
     two hold the hashes of both parts of the phrase after each possible cut.
@@ -179,9 +179,10 @@ def _namer(max_words: int, starts: Callable[[], np.ndarray]) -> Callable:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE_BYTES):
+            starts, wanted = tables()
             rows = [{"lang": part.lang, "words": len(part.words)}]
-            for size, at, keys, _ in part.phrases(starts(), max_words):
-                named = np.flatnonzero(_starts(starts(), keys) != NEVER) if size > 1 else at[:0]
+            for size, at, keys, _ in part.phrases(starts, max_words):
+                named = np.flatnonzero(_starts(wanted, keys) != NEVER) if size > 1 else at[:0]
                 keys, first = np.unique(keys[named], return_index=True)
                 at = at[named][first]
                 parts = lambda start, length: part.keys(at + start, length).view(np.int64)
@@ -199,17 +200,40 @@ def _namer(max_words: int, starts: Callable[[], np.ndarray]) -> Callable:
                         keys.view(np.int64).tolist(), at.tolist(), firsts.tolist(), rests.tolist()
                     )
                 ]
-            yield pa.RecordBatch.from_pylist(rows, _NAMES)
+            yield pa.RecordBatch.from_pylist(rows, _NAME_COLUMNS)
 
     return of_batches
 
 
-_NAMES = pa.schema([
+_NAME_COLUMNS = pa.schema([
     ("lang", pa.string()), ("words", pa.int64()), ("key", pa.int64()), ("phrase", pa.string()),
     ("firsts", pa.list_(pa.int64())), ("rests", pa.list_(pa.int64())),
 ])
 
 
+def _names(texts: DataFrame, counts: DataFrame, table: np.ndarray, max_words: int) -> DataFrame:
+    """What ``_namer`` writes for the phrases in ``counts``.
+
+    Nearly every frequent phrase occurs in a small part of the texts. The rest
+    of the texts is searched only for those that are missing there.
+    """
+    spark = texts.sparkSession
+    folder = scratch_path(spark, "phrase-names")
+    in_part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(16)) == 0
+    missing = counts.where("size > 1").select("key")
+    for number, part in enumerate([in_part, ~in_part]):
+        wanted = np.full(PLACES, NEVER, np.uint8)
+        wanted[missing.select(_both_places()).distinct().toArrow()["place"].to_numpy()] = 0
+        shared = spark.sparkContext.broadcast((table, wanted))
+        texts.where(part).mapInArrow(
+            _namer(max_words, lambda shared=shared: shared.value),
+            "lang string, words long, key long, phrase string, firsts array<long>, rests array<long>",
+        ).write.parquet(f"{folder}/part={number}")
+        shared.destroy()
+        missing = missing.join(spark.read.parquet(f"{folder}/part={number}").select("key"), "key", "left_anti")
+    return spark.read.parquet(folder).drop("part")
+
+
 def _score(count: Column, words: Column, first: Column, rest: Column) -> Column:
     """How many thousandths of its chance frequency a phrase has, rounded down; exact beyond 64 bits."""
     wide = lambda number, digits=18: number.cast(f"decimal({digits},0)")
@@ -234,14 +258,7 @@ def collocations(docs: DataFrame, least_count: int = 100, max_words: int = 5, to
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts, table = phrase_counts(texts, least_count, max_words)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    names_path = scratch_path(docs.sparkSession, "phrase-names")
-    texts.mapInArrow(
-        _namer(max_words, lambda: shared.value),
-        "lang string, words long, key long, phrase string, firsts array<long>, rests array<long>",
-    ).write.parquet(names_path)
-    shared.destroy()
-    written = docs.sparkSession.read.parquet(names_path)
+    written = _names(texts, counts, table, max_words)
     words = written.groupBy("lang").agg(F.sum("words").alias("n"))
     names = written.where("key IS NOT NULL").drop("words").dropDuplicates(["key"])
     found = names.join(counts.select("key", F.col("count").alias("a")), "key").join(words, "lang")
