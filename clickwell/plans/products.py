@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwell.functions.urls import plain_url
 from clickwell.operators.graph import pagerank
 from clickwell.operators.joins import bounded_broadcast
 from clickwell.operators.sketches import heavy_hitters
@@ -57,6 +58,32 @@ SELECT productUrl, count(*) AS clicks FROM clicks
 WHERE productUrl NOT IN (SELECT url FROM catalog) GROUP BY productUrl"""
 
 
+def product_url_repair(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Click URLs that miss the catalog only by their spelling, each with the catalog's ``url`` for it.
+
+    Both have the same plain form (see ``plain_url``). If several catalog URLs
+    share it, the first in code-point order is taken. ``clicks`` counts what a
+    repair would save.
+    """
+    listed = catalog.groupBy(plain_url("url").alias("plain")).agg(F.min("url").alias("url"))
+    missed = unmatched_product_urls(clicks, catalog).withColumn("plain", plain_url("productUrl"))
+    return missed.where("plain <> ''").join(bounded_broadcast(listed), "plain").select("productUrl", "url", "clicks")
+
+
+def _plain_sql(url: str) -> str:
+    short = f"regexp_replace(regexp_extract({url}, '^[^?#]*'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+    host = f"regexp_extract({short}, '^.*?://[^/]*')"
+    return f"regexp_replace(lower({host}), '^https://', 'http://') || substr({short}, length({host}) + 1)"
+
+
+PRODUCT_URL_REPAIR_SQL = with_ctes(CLICKS_CTE, CATALOG_CTE) + f"""
+, listed AS (SELECT {_plain_sql("url")} AS plain, min(url) AS url FROM catalog GROUP BY 1),
+missed AS (
+  SELECT productUrl, {_plain_sql("productUrl")} AS plain, count(*) AS clicks FROM clicks
+  WHERE productUrl NOT IN (SELECT url FROM catalog) GROUP BY 1, 2)
+SELECT productUrl, url, clicks FROM missed JOIN listed USING (plain) WHERE plain <> ''"""
+
+
 def session_products(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (session, catalog product) pairs of clicks with a non-empty trimmed session."""
     return (
@@ -138,6 +165,12 @@ def unmatched_product_urls_from_tables(spark: SparkSession, tables_dir: str) ->
     return unmatched_product_urls(t.clicks(), t.catalog())
 
 
+def product_url_repair_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click URLs that miss the catalog only by their spelling, over the input tables in ``tables_dir``."""
+    t = Tables(spark, tables_dir)
+    return product_url_repair(t.clicks(), t.catalog())
+
+
 def product_coviews_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of catalog products, the number of sessions that viewed both, over the input tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)

@@ -14,7 +14,8 @@ from clickwell.plans.tables import Tables
 VISITOR, PRODUCT = "v", "p"
 
 
-def _session_clicks(clicks: DataFrame) -> DataFrame:
+def session_clicks(clicks: DataFrame) -> DataFrame:
+    """Click facts with a site session: ``sessionId`` trimmed, ``''`` left out."""
     return (
         click_facts(clicks)
         .withColumn("sessionId", F.trim("sessionId"))
@@ -24,7 +25,7 @@ def _session_clicks(clicks: DataFrame) -> DataFrame:
 
 def session_lengths(clicks: DataFrame) -> DataFrame:
     """Start, end, clicks and duration in seconds of each site session."""
-    return _session_clicks(clicks).groupBy("sessionId").agg(
+    return session_clicks(clicks).groupBy("sessionId").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("clicks")
     ).withColumn("duration_s", F.col("end").cast("long") - F.col("start").cast("long"))
 
@@ -43,7 +44,7 @@ def session_summary(clicks: DataFrame) -> DataFrame:
         F.struct(F.lit(PRODUCT).alias("kind"), F.col("productUrl").alias("item")),
     )
     counts = (
-        _session_clicks(clicks)
+        session_clicks(clicks)
         .select("sessionId", "t", F.explode(items).alias("e"))
         .groupBy("sessionId", "e.kind", "e.item")
         .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1"))
