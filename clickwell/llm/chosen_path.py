@@ -34,7 +34,7 @@ TOKENS = 64
 BRANCHES = 2
 TREES = 8
 #: Sets in a node that is compared exhaustively, and in a block of full sets.
-SMALL_NODE = 500
+SMALL_NODE = 1_000
 BLOCK_SETS = 1_000
 BLOCK_SHINGLES = 1 << 18
 
@@ -203,7 +203,7 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     slack = 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
     least = similarity - slack
     # Shares of different tokens add up at most, so partners of a set in the core are near the centre.
-    near = max(0.3, least - 0.25)
+    near = max(0.25, least - 0.4)
     core = near + (1 - similarity) + slack
     links = []
     members = sets.select(F.explode("nodes").alias("node"), "set_id", "sketch")
