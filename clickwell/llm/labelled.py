@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +28,8 @@ def with_chosen(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     Choosing before the join bounds what is broadcast, so no text is shuffled.
     """
     return docs.join(F.broadcast(choose(keys.distinct(), size, "doc_id")), "doc_id")
+
+
+def folds(texts: pd.Series, number: int) -> np.ndarray:
+    """A fold from 0 for each text, by its hash: copies share one, so no model is tested on what it has seen."""
+    return np.array([crc32((t or "").encode()) % number for t in texts], int)

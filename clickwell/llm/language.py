@@ -4,6 +4,10 @@ A text is cut into phrases, each the longest piece that occurs somewhere in a
 sample of a language. The better the sample predicts the text, the longer the
 phrases, so the language that needs the fewest of them wins. The suffix
 automaton of a sample finds these phrases in one step per letter.
+
+A small sample predicts even its own language badly. So a language's count is
+measured against a number between what texts of that language need with its
+sample and what texts of the most similar other language need with it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ EXCERPT_CHARS = 300
 # Texts are parsed in windows of this many letters, side by side; each starts a new phrase.
 WINDOW = 256
 NEW_PHRASE = 1 << 30
+# A sample is parsed in this many parts, each with the others, to learn what its language's texts need.
+PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -52,11 +58,14 @@ class LanguageModel:
 
     ``symbols`` maps code points to symbols: 0 for anything but letters, one for
     each letter of any sample, and the last for letters that no sample has.
+    ``needs`` says how many phrases each sample usually takes, as a multiple of
+    the mean of all samples.
     """
 
     languages: list[str]
     symbols: np.ndarray
     tables: list[PhraseTable]
+    needs: np.ndarray
 
 
 def _suffix_automaton(sample: list[int]) -> list[dict[int, int]]:
@@ -152,7 +161,9 @@ def train(
 
     def excerpt(i: Column) -> Column:
         skipped = F.pmod(F.xxhash64(i, "text"), F.greatest(section - excerpt_chars, F.lit(1)))
-        return F.substring("text", ((i - 1) * section + skipped + 1).cast("int"), F.lit(excerpt_chars))
+        # Excerpts may not overlap, or a part of the sample would know another.
+        size = F.least(section, F.lit(excerpt_chars)).cast("int")
+        return F.substring("text", ((i - 1) * section + skipped + 1).cast("int"), size)
 
     excerpts = (
         rows.where(chosen)
@@ -170,8 +181,32 @@ def train(
     symbols = np.zeros(0x110000, np.int32)
     symbols[[c for c in range(0x110000) if chr(c).isalpha()]] = len(letters) + 1
     symbols[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
-    tables = [_phrase_table(_squeezed(symbols[_code_points(t)]), len(letters) + 2) for t in texts]
-    return LanguageModel(list(parts), symbols, tables)
+    samples = [_squeezed(symbols[_code_points(t)]) for t in texts]
+    tables = [_phrase_table(s, len(letters) + 2) for s in samples]
+    return LanguageModel(list(parts), symbols, tables, _needs(samples, tables, len(letters) + 2))
+
+
+def _needs(samples: list[np.ndarray], tables: list[PhraseTable], n_symbols: int) -> np.ndarray:
+    """Phrases at which a text is as likely of a sample's language as of the one most similar to it."""
+    if len(samples) < 2:
+        return np.ones(len(samples))
+    # Phrases of each sample (row) with each table; with its own, each part is parsed with the rest.
+    phrases = _parse(samples, tables)
+    for number, sample in enumerate(samples):
+        parts = np.array_split(sample, PARTS)
+        phrases[number, number] = sum(
+            _parse([part], [_phrase_table(np.concatenate(parts[:i] + parts[i + 1 :]), n_symbols)]).sum()
+            for i, part in enumerate(parts)
+        )
+    letters = np.array([len(s) for s in samples])[:, None]
+    per_letter = np.where(phrases > 0, phrases / np.maximum(letters, 1), 1.0)
+    own = per_letter.diagonal().copy()
+    np.fill_diagonal(per_letter, np.inf)
+    needs = np.sqrt(own * per_letter.min(axis=0))
+    # Between samples of full size the difference is mostly chance, which would decide short texts.
+    full = letters[:, 0] > 0.8 * letters.max()
+    needs[full] = needs[full].mean()
+    return needs / needs.mean()
 
 
 def _excerpts_per_text(few: DataFrame, wanted: float, excerpt_chars: int) -> dict[str, int]:
@@ -197,7 +232,11 @@ def _squeezed(symbols: np.ndarray) -> np.ndarray:
 def count_phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Phrases that each text needs in each language, and whether it has a letter."""
     coded = [_squeezed(model.symbols[_code_points(t)]) for t in texts]
-    has_letter = np.array([bool(c.any()) for c in coded], bool)
+    return _parse(coded, model.tables), np.array([bool(c.any()) for c in coded], bool)
+
+
+def _parse(coded: list[np.ndarray], tables: list[PhraseTable]) -> np.ndarray:
+    """Phrases that each text, given as symbols, needs with each table."""
     windows = np.array([-(-len(c) // WINDOW) for c in coded], np.int64)
     # Windows are padded with what lies between words, so padding costs all languages alike.
     grid = np.zeros((int(windows.sum()), WINDOW), np.int32)
@@ -206,9 +245,9 @@ def count_phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
         grid[row : row + n].ravel()[: len(symbols)] = symbols
         row += n
     steps = np.ascontiguousarray(grid.T)
-    owner = np.repeat(np.arange(len(texts)), windows)
-    counts = np.zeros((len(texts), len(model.languages)))
-    for number, table in enumerate(model.tables):
+    owner = np.repeat(np.arange(len(coded)), windows)
+    counts = np.zeros((len(coded), len(tables)))
+    for number, table in enumerate(tables):
         state = np.zeros(len(grid), np.int32)
         phrases = np.zeros(len(grid), np.int32)
         for symbol in steps:
@@ -216,8 +255,8 @@ def count_phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
             state = table.second[row + table.low[symbol]]
             phrases += state >> 30
             state &= NEW_PHRASE - 1
-        counts[:, number] = np.bincount(owner, phrases, len(texts))
-    return counts, has_letter
+        counts[:, number] = np.bincount(owner, phrases, len(coded))
+    return counts
 
 
 def identify(
@@ -227,6 +266,7 @@ def identify(
 
     Columns of ``docs`` that already have these names are replaced.
 
+    Phrases are counted in relation to how many the language's sample usually takes.
     The score is the winner's share if every phrase more than another language
     needs makes that language e times less likely. A text that is null or has
     no letter, or any text if no language was learnt, gets ``und`` and 0. Of
@@ -239,6 +279,7 @@ def identify(
         counts, known = count_phrases([t or "" for t in texts], learnt)
         if not learnt.languages:
             return pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=texts.index)
+        counts /= learnt.needs
         likely = np.exp(counts.min(axis=1, keepdims=True) - counts)
         names = np.array(learnt.languages, object)[counts.argmin(axis=1)]
         return pd.DataFrame(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwell.llm.labelled import sample, with_chosen
+from clickwell.llm.labelled import folds, sample, with_chosen
 from clickwell.llm.linear import LinearModel, fit, sigmoid
 from clickwell.llm.tables import read_table
 
@@ -30,7 +30,7 @@ SURE_SHARE = 0.05
 
 
 def text_features(text: str | None) -> set[str]:
-    """Common words of the whole text and its form: repeats, word lengths, symbols, capitals, lines."""
+    """The words of the whole text and its form: repeats, word lengths, symbols, capitals, lines."""
     text = text or ""
     words = text.split()
     if not words:
@@ -47,7 +47,8 @@ def text_features(text: str | None) -> set[str]:
         "distinct lines": len(set(lines)) / len(lines),
     }
     form = {f"{name} {round(10 * share)}" for name, share in shares.items()}
-    return form | {f"word length {min(len(text) // len(words), 20)}"} | {f"ends {w[-1]}" for w in counts}
+    # Names of form features hold a space, so no word can be taken for one.
+    return counts.keys() | form | {f"word length {min(len(text) // len(words), 20)}"} | {f"ends {w[-1]}" for w in counts}
 
 
 def page_features(source: str | None, lang: str | None, n_chars: float | None) -> set[str]:
@@ -88,13 +89,13 @@ def co_train(
     """Train on rows with ``text``, ``source``, ``lang``, ``n_chars`` and a 0/1 ``quality``.
 
     At most about ``training_rows`` labelled and ``unlabelled_rows`` unlabelled
-    rows are used, chosen by a hash of the text. Every fourth labelled row is
-    kept for the calibration.
+    rows are used, chosen by a hash of the text. A quarter of the labelled texts,
+    with all their copies, is kept for the calibration.
     """
     columns = ["text", "source", "lang", "n_chars"]
     known = sample(labelled.select(*columns, "quality").where("quality IS NOT NULL"), training_rows, "text")
     pool = sample(unlabelled.select(*columns), unlabelled_rows, "text")
-    held = np.arange(len(known)) % 4 == 3
+    held = folds(known["text"], 4) == 3
     labels = known["quality"].to_numpy(float)
     known_views, pool_views = _views(known), _views(pool)
     train = [[v for v, h in zip(view, held) if not h] for view in known_views]

@@ -6,7 +6,8 @@ which a depth-first walk visits their trie: a word continues from the state
 that the walk reached at the last letter it shares with the word before.
 
 The state at a letter is the last piece of the best segmentation up to there.
-In a byte-pair model the best segmentation is the one that its merges produce,
+In a unigram model that is the one with the highest sum of scores, found by the
+Viterbi algorithm. In a byte-pair model the best segmentation is the one that its merges produce,
 and it is the only one in which every two neighbouring pieces are stable: no
 earlier merge would join them. So a piece extends the segmentation before it
 if the two are stable, and the result is the same as that of merging.
@@ -18,7 +19,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -28,6 +29,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from clickwell.llm.tables import read_table
 
@@ -38,16 +40,41 @@ WORDS = r" ?[^ \n]+|\n| {2,}[^ \n]*| "
 # A word of letters may end before a stop, if no piece joins the two.
 LETTERS_BEFORE_STOP = r" ?[^\W\d_]+(?=[.,])|"
 BATCH_CHARS = 8_000_000
+# In a unigram model an unknown letter scores this much less than the worst piece.
+UNKNOWN_PENALTY = 10.0
 
 
 @dataclass
 class PieceModel:
-    """A byte-pair SentencePiece model, from the bytes of its file."""
+    """A byte-pair or unigram SentencePiece model, from the bytes of its file.
+
+    The model must leave texts as they are but for a space before them, have
+    bytes for unknown letters, and no pieces of the user's own or that reach into
+    the next word. Any other raises a ``ValueError``, as its ids would be wrong.
+    """
 
     content: bytes
 
+    def __post_init__(self) -> None:
+        model = model_format.ModelProto.FromString(self.content)
+        trained, normal = model.trainer_spec, model.normalizer_spec
+        self.is_unigram = trained.model_type == trained.UNIGRAM
+        if not self.is_unigram and trained.model_type != trained.BPE:
+            raise ValueError("only byte-pair and unigram models can be used")
+        if (
+            normal.precompiled_charsmap
+            or normal.remove_extra_whitespaces
+            or not (normal.add_dummy_prefix and normal.escape_whitespaces)
+            or trained.treat_whitespace_as_suffix
+        ):
+            raise ValueError("the model changes texts before it encodes them")
+        if not trained.byte_fallback or any(p.type == p.USER_DEFINED for p in model.pieces):
+            raise ValueError("the model needs byte pieces and may have no user-defined ones")
+        if self.is_unigram and any(re.search(f"[^{MARK}]{MARK}|.\n|\n.", p.piece) for p in model.pieces):
+            raise ValueError("the model has pieces that reach into the next word")
+
     def __getstate__(self) -> dict:
-        return {"content": self.content}
+        return {"content": self.content, "is_unigram": self.is_unigram}
 
     @cached_property
     def processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -131,27 +158,13 @@ class PieceModel:
             else:
                 limit, right = right_merge[0] + 0.5, right_merge[1]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each distinct word, as the bytes of 32-bit numbers."""
-        merges, ids, is_stable = self.merges, self.ids, self.is_stable
-        lengths = self.lengths
+    def _extend_by_merges(self) -> Callable[[str, list[str | None]], None]:
+        """A function that adds the last pieces at the letters of a word that have none yet."""
+        merges, is_stable, lengths = self.merges, self.is_stable, self.lengths
         stable: dict[tuple[str, str], bool] = {}
-        encoded: dict[str, bytes] = {}
-        # What ends at each letter of the current word: the last piece, or none for an unknown letter.
-        last: list[str | None] = [None]
-        before = ""
-        for word in sorted(words):
-            if word.startswith("  "):
-                # The library puts a space before the text, which is the first of these.
-                encoded[word] = np.array(self.processor.encode(word[1:]), "<i4").tobytes()
-                continue
-            shared = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
+
+        def extend(word: str, last: list[str | None]) -> None:
+            for end in range(len(last), len(word) + 1):
                 piece = None
                 if word[end - 1] in merges:
                     for length in lengths.get(word[end - 4 : end] if end > 3 else "", (3, 2, 1)):
@@ -168,6 +181,53 @@ class PieceModel:
                             if stable[pair]:
                                 break
                 last.append(piece)
+
+        return extend
+
+    def _extend_by_scores(self) -> Callable[[str, list[str | None]], None]:
+        """The same for a unigram model: the last pieces of the segmentations with the highest scores."""
+        scores = {piece: self.processor.get_score(i) for piece, i in self.ids.items()}
+        unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        longest = max(map(len, scores), default=0)
+        # The highest score of the word up to each letter; of equal scores the longer last piece wins.
+        best = [0.0]
+
+        def extend(word: str, last: list[str | None]) -> None:
+            del best[len(last) :]
+            for end in range(len(last), len(word) + 1):
+                top, found = float("-inf"), None
+                for start in range(max(end - longest, 0), end):
+                    piece = word[start:end]
+                    score = scores.get(piece)
+                    if score is not None and best[start] + score > top:
+                        top, found = best[start] + score, piece
+                if word[end - 1] not in scores and best[end - 1] + unknown > top:
+                    top, found = best[end - 1] + unknown, None
+                best.append(top)
+                last.append(found)
+
+        return extend
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each distinct word, as the bytes of 32-bit numbers."""
+        ids = self.ids
+        extend = self._extend_by_scores() if self.is_unigram else self._extend_by_merges()
+        encoded: dict[str, bytes] = {}
+        # What ends at each letter of the current word: the last piece, or none for an unknown letter.
+        last: list[str | None] = [None]
+        before = ""
+        for word in sorted(words):
+            if word.startswith("  "):
+                # The library puts a space before the text, which is the first of these.
+                encoded[word] = np.array(self.processor.encode(word[1:]), "<i4").tobytes()
+                continue
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :]
+            extend(word, last)
             found: list[int] = []
             end = len(word)
             while end:
@@ -183,7 +243,11 @@ class PieceModel:
         return encoded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, the same as the SentencePiece library gives."""
+        """The ids of each text, the same as the SentencePiece library gives.
+
+        The library rounds sums of scores along a text, so with a unigram model it
+        may choose otherwise between segmentations whose scores are all but equal.
+        """
         # Texts are kept as the numbers of their words, which take far less memory than the words.
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
         split = [

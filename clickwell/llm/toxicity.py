@@ -2,7 +2,7 @@
 
 The categories are predicted one after the other, and each model also sees
 the probabilities of the categories before it. In training those come from
-models that have not seen the row (out-of-fold predictions), so that later
+models that have not seen the text (out-of-fold predictions), so that later
 models learn to trust them no more than they deserve.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwell.llm.labelled import sample, with_chosen
+from clickwell.llm.labelled import folds, sample, with_chosen
 from clickwell.llm.linear import LinearModel, fit, sigmoid
 from clickwell.llm.tables import read_table
 
@@ -41,7 +41,7 @@ def train_chain(
     """
     rows = sample(labelled.select("text", *categories).dropna(), training_rows, "text", *categories)
     features = [words(t) for t in rows["text"]]
-    fold = np.arange(len(rows)) % FOLDS
+    fold = folds(rows["text"], FOLDS)
     earlier = np.zeros((len(rows), 0))
     chain = []
     for category in categories:
