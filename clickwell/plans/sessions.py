@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwell.operators.sessionize import sessionize
@@ -96,6 +96,57 @@ SELECT CAST(start AS DATE) AS day, count(*) AS sessions, count(*) FILTER (WHERE
 FROM session_summary GROUP BY 1"""
 
 
+def peak_open_sessions_daily(clicks: DataFrame) -> DataFrame:
+    """Per day: the most sessions open in one second, the first such second, and all sessions open that day.
+
+    A session is open from its first to its last click, both seconds included,
+    and counts on every day that it touches. Openings and closings are summed
+    per second before they are put in order, so a day is at most 86,401 rows
+    however many sessions it has.
+    """
+    days = F.sequence(F.to_date("start"), F.to_date("end"))
+    open_days = (
+        session_lengths(clicks)
+        .select("start", "end", F.explode(days).alias("day"))
+        .select(
+            "day",
+            F.greatest("start", F.col("day").cast("timestamp")).alias("opens"),
+            F.least(F.col("end") + F.expr("INTERVAL 1 SECOND"), F.date_add("day", 1).cast("timestamp")).alias("closes"),
+        )
+    )
+    changes = F.array(
+        F.struct(F.col("opens").alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closes").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )
+    per_second = (
+        open_days.select("day", F.explode(changes).alias("change"))
+        .groupBy("day", "change.at")
+        .agg(F.sum("change.opened").alias("opened"), F.sum("change.closed").alias("closed"))
+    )
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("day").orderBy("at"))
+    return (
+        per_second.withColumn("open", still_open)
+        .groupBy("day")
+        .agg(F.min(F.struct((-F.col("open")).alias("rank"), "at")).alias("top"), F.sum("opened").alias("sessions"))
+        .select("day", (-F.col("top.rank")).alias("peak"), F.col("top.at").alias("peak_at"), "sessions")
+    )
+
+
+PEAK_OPEN_SESSIONS_DAILY_SQL = with_ctes(CLICKS_CTE, SESSION_SUMMARY_CTE) + """
+, open_days AS (
+  SELECT CAST(d AS DATE) AS day, greatest(start, d) AS opens,
+         least("end", d + INTERVAL 1 DAY - INTERVAL 1 SECOND) AS last_open
+  FROM (SELECT start, "end", unnest(generate_series(date_trunc('day', start), "end", INTERVAL 1 DAY)) AS d
+        FROM session_summary)),
+moments AS (
+  SELECT m.day, m.opens AS moment, count(*) AS n
+  FROM (SELECT DISTINCT day, opens FROM open_days) m
+  JOIN open_days o ON o.day = m.day AND m.opens BETWEEN o.opens AND o.last_open GROUP BY 1, 2)
+SELECT day, max(n) AS peak, arg_min(moment, (-n, moment)) AS peak_at,
+       (SELECT count(*) FROM open_days o WHERE o.day = moments.day) AS sessions
+FROM moments GROUP BY day"""
+
+
 def approx_session_length_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day of session start: median and 90th percentile of clicks and duration.
 
@@ -154,3 +205,8 @@ def approx_session_length_quantiles_from_tables(spark: SparkSession, tables_dir:
 def inactivity_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per visitor, sessions that end after ``gap_minutes`` without a click (exactly the gap continues), over the input tables in ``tables_dir``."""
     return inactivity_sessions(Tables(spark, tables_dir).clicks())
+
+
+def peak_open_sessions_daily_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the most sessions open at the same moment, over the input tables in ``tables_dir``."""
+    return peak_open_sessions_daily(Tables(spark, tables_dir).clicks())

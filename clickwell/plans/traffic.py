@@ -118,6 +118,39 @@ FROM (SELECT *, min(day) OVER (PARTITION BY visitor) AS first_day FROM vd)
 GROUP BY day"""
 
 
+def visitor_retention_weekly(clicks: DataFrame) -> DataFrame:
+    """Of the visitors first seen in a week, how many click in each later week, and their share.
+
+    ``cohort`` is the Monday of a visitor's first week and ``week_no`` counts
+    weeks from it. Weeks without any of the cohort's visitors have no row.
+    """
+    visitor_weeks = (
+        click_facts(clicks)
+        .where(F.col("visitor").isNotNull())
+        .select("visitor", F.to_date(F.date_trunc("week", "t")).alias("week"))
+        .distinct()
+    )
+    # One row per active week of a visitor: bounded by the calendar, not by traffic.
+    first_week = F.min("week").over(Window.partitionBy("visitor"))
+    in_first_week = F.max(F.when(F.col("week_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort"))
+    return (
+        visitor_weeks.withColumn("cohort", first_week)
+        .groupBy("cohort", (F.date_diff("week", "cohort") / 7).cast("int").alias("week_no"))
+        .agg(F.count(F.lit(1)).alias("visitors"))
+        .withColumn("retention", F.col("visitors") / in_first_week)
+    )
+
+
+VISITOR_RETENTION_WEEKLY_SQL = with_ctes(CLICKS_CTE) + """
+, first_clicks AS (
+  SELECT visitor, CAST(date_trunc('week', min(t)) AS DATE) AS cohort
+  FROM click_facts WHERE visitor IS NOT NULL GROUP BY visitor),
+sizes AS (SELECT cohort, count(*) AS size FROM first_clicks GROUP BY cohort)
+SELECT cohort, CAST(date_diff('week', cohort, day) AS INTEGER) AS week_no,
+       count(DISTINCT visitor) AS visitors, count(DISTINCT visitor) / any_value(size) AS retention
+FROM click_facts JOIN first_clicks USING (visitor) JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
+
 def traffic_by_hour_of_day(clicks: DataFrame) -> DataFrame:
     """Per ISO weekday (1 = Monday) and hour of day: clicks, distinct dates and clicks per date."""
     facts = click_facts(clicks)
@@ -224,6 +257,11 @@ def returning_visitors_daily_from_tables(spark: SparkSession, tables_dir: str) -
     return returning_visitors_daily(Tables(spark, tables_dir).clicks())
 
 
+def visitor_retention_weekly_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new visitors come back in later weeks, over the input tables in ``tables_dir``."""
+    return visitor_retention_weekly(Tables(spark, tables_dir).clicks())
+
+
 def traffic_by_hour_of_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ISO weekday (1 = Monday) and hour of day: clicks, distinct dates and clicks per date, over the input tables in ``tables_dir``."""
     return traffic_by_hour_of_day(Tables(spark, tables_dir).clicks())
