@@ -57,9 +57,14 @@ def write_version(df: DataFrame, root: str) -> int:
     return record_version(df.sparkSession, root, folder)
 
 
-def read_current(spark: SparkSession, root: str, part: str = "") -> DataFrame:
-    """The current version of the table at ``root``, or the ``part`` of it that has a folder of its own."""
+def current_folder(spark: SparkSession, root: str) -> str:
+    """The path of the current version of the table at ``root``."""
     known = versions(spark, root)
     if not known:
         raise FileNotFoundError(f"no table stored under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{known[-1]['folder']}/{part}")
+    return f"{root.rstrip('/')}/{known[-1]['folder']}"
+
+
+def read_current(spark: SparkSession, root: str, part: str = "") -> DataFrame:
+    """The current version of the table at ``root``, or the ``part`` of it that has a folder of its own."""
+    return spark.read.parquet(f"{current_folder(spark, root)}/{part}")

@@ -29,6 +29,8 @@ def _norm(value):
         return ("ts", value.isoformat())
     if isinstance(value, dt.date):
         return ("d", value.isoformat())
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return ("l", tuple(_norm(v) for v in value))
     if isinstance(value, bool):
