@@ -23,7 +23,18 @@ from clickwell.functions.visitors import stream_visitor_key
 from clickwell.operators.clean import drop_empty_sessions
 from clickwell.operators.joins import bounded_broadcast, join_products, join_users
 from clickwell.operators.sessionize import merge_intervals, sessionize
-from clickwell.sinks.upsert import BATCH_COLUMN, read_appended, read_latest, read_totals, upsert_writer, write_batch
+from clickwell.sinks.upsert import (
+    BATCH_COLUMN,
+    batch_path,
+    read_appended,
+    read_latest,
+    read_log,
+    read_totals,
+    summed_rows,
+    upsert_writer,
+    write_and_fold,
+    write_batch,
+)
 from clickwell.sources.stream import decode_messages, parse_click_stream
 from clickwell.schema import CLICK_WIDTH
 from clickwell.streaming.runner import for_each_batch, release_on_end
@@ -40,9 +51,9 @@ def _stream_facts(clicks: DataFrame) -> DataFrame:
     )
 
 
-def start_keyed(aggregated: DataFrame, table: str, checkpoint: str, trigger=None):
-    """Run an update-mode aggregate into a keyed table at ``table``."""
-    return for_each_batch(aggregated, upsert_writer(table), checkpoint, trigger=trigger, output_mode="update")
+def start_keyed(aggregated: DataFrame, keys: list[str], table: str, checkpoint: str, trigger=None):
+    """Run an update-mode aggregate by ``keys`` into a keyed table at ``table``."""
+    return for_each_batch(aggregated, upsert_writer(table, keys), checkpoint, trigger=trigger, output_mode="update")
 
 
 # Counts of joined clicks ---------------------------------------------------------
@@ -61,6 +72,8 @@ def start_counts(
 ) -> StreamingQuery:
     """Store ``count(clicks, products, users)`` of every micro-batch; read the sums with ``read_totals``.
 
+    The last column of what ``count`` returns is the number that is summed up.
+
     Each micro-batch is counted as an ordinary job, in which adaptive execution
     works, and is first reduced to counts per product and visitor id, so an id
     that many clicks share is one row in the joins. The dimensions stay cached
@@ -70,7 +83,8 @@ def start_counts(
     users = users.select("uId").persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count(batch, products, users), table, batch_id)
+        counts = count(batch, products, users)
+        write_and_fold(counts, table, batch_id, lambda log: summed_rows(log, counts.columns[-1]))
 
     query = for_each_batch(clicks.select(*JOINED_FIELDS), process, checkpoint, trigger=trigger)
     release_on_end(query, products, users)
@@ -227,7 +241,7 @@ def visitor_sessions_writer(table: str, gap_seconds: int = 1800):
 
 def current_sessions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """Stored sessions: per visitor, the rows of the latest batch that touched it."""
-    log = spark.read.parquet(table)
+    log = read_log(spark, table)
     if before is not None:
         log = log.where(F.col(BATCH_COLUMN) < before)
     last = log.groupBy("visitor").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
@@ -339,7 +353,7 @@ def late_records_writer(
         try:
             newest = records.groupBy("partition", "block").agg(F.max("timestamp").alias("newest"))
             if batch_id > 0:
-                before_batch = batch.sparkSession.read.parquet(f"{newest_table}/{BATCH_COLUMN}={batch_id - 1}")
+                before_batch = batch.sparkSession.read.parquet(batch_path(newest_table, batch_id - 1))
                 newest = newest.unionByName(before_batch.withColumn("block", F.lit(-1).cast("long")))
             earlier_blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
             blocks = newest.select("partition", "block", F.max("newest").over(earlier_blocks).alias("before"))
