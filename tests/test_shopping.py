@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import click_line, line_df
 from clickwell.functions.urls import decoded_parameter, plain_url, search_term
+from clickwell.plans.paths import category_paths
 from clickwell.plans.products import product_url_repair
 from clickwell.plans.profile import click_field_profile
 from clickwell.plans.shopping import category_cart_funnel, search_term_outcomes
@@ -63,6 +64,34 @@ def test_cart_visits_count_only_after_the_first_view(spark):
     ]
 
 
+def test_category_paths_equal_a_search_of_every_session(spark):
+    rng = random.Random(5)
+    catalog = catalog_of(spark, *(f"{SHOP}/{c}\t{c}" for c in "abcd"), f"{SHOP}/a\tsale", f"{SHOP}/a\ta")
+    rows = [(f"s{s}", rng.randrange(12), f"{SHOP}/{rng.choice('aabcdx')}") for s in range(40) for _ in range(rng.randrange(14))]
+    views = {}
+    for s, t, url in rows:
+        seen = {"a": {"a", "sale"}, "x": set()}.get(url[-1], {url[-1]})
+        if seen:
+            views.setdefault(s, {}).setdefault(t, set()).update(seen)
+
+    def followed(times):
+        """All paths of one session."""
+        paths = {()}
+        for t in sorted(times):
+            paths |= {(*p, c) for p in paths for c in times[t] if not p or p[-1] != c}
+        return paths
+
+    counts = Counter(p for times in views.values() for p in followed(times))
+    expected = {p: (n, n / len(views)) for p, n in counts.items() if len(p) > 1 and n >= 5 and n / len(views) >= 0.15}
+    got = category_paths(clicks_of(spark, rows + rows[:20]), catalog, min_share=0.15, min_sessions=5).collect()
+    assert {tuple(r.path): (r.sessions, r.share) for r in got} == expected and len(got) == len(expected)
+    assert max(map(len, expected)) > 2
+
+
+def test_no_category_paths(spark):
+    assert category_paths(clicks_of(spark, [("s", 1, f"{SHOP}/a")]), catalog_of(spark, f"{SHOP}/a\ta")).collect() == []
+
+
 def test_query_values_decode_or_stay(spark):
     texts = ["a+b", "caf%C3%A9", "caf%c3%a9", "100%", "a%2", "%ZZ+x", "%+1", "%E9t%E9", "%EF%BF%BD", "", "%2B", "テント"]
     assert values(spark, texts, lambda x: decoded_parameter(F.col(x))) == [
