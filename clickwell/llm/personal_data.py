@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their strict
 formats always count. Looser candidates (phone numbers without a country code,
-disguised e-mail addresses, names after a title or a known given name) are
-judged by a classifier. Its training labels come from labelers that vote for
+disguised e-mail addresses, names after a title, a known given name or a word
+that announces one) are judged by a classifier. Its training labels come from labelers that vote for
 or against a span or abstain: one knows the formats, one looks entries up in
 lists, one reads the words before the span. Expectation-maximisation over the
 counts of vote patterns estimates how reliable each labeler is and so how
@@ -20,7 +20,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm.columns import let
+from clickwell.llm.columns import BLOCK, let, running
 from clickwell.llm.tables import read_table
 from clickwell.session import work_dir
 
@@ -46,10 +46,22 @@ GIVEN_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
+# National phone numbers look like many other numbers, and names like other capitalised
+# words, so without a country code, title or known given name they need a word that announces them.
+PHONE_CUE = r"(?<=\b(?:[Tt]el|[Tt]él|[Pp]hone|[Cc]all|[Tt]elefon|[Tt]éléphone|[Tt]eléfono|[Mm]obile?|[Mm]óvil|[Ff]ax)[.:/]?:?\x20)"
+NAME_CUE = r"(?<=\b(?:[Nn]ame|[Nn]om|[Nn]ombre|[Cc]ontact|[Cc]ontacto|[Kk]ontakt):\x20)"
 LOOSE = {
     "email": ("([", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)++"),
-    "phone": ("", r"(?=[(0-9])(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
-    "name": ("", rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(GIVEN_NAMES)}) \p{{Lu}}\p{{Ll}}++"),
+    "phone": (
+        "",
+        r"(?=[(0-9])(?<![0-9])(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
+        rf"|{PHONE_CUE}\(?[0-9]{{2,5}}\)?(?:[\x20./-]?[0-9]{{2,}}+){{1,5}}+)",
+    ),
+    "name": (
+        "",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(GIVEN_NAMES)}) \p{{Lu}}\p{{Ll}}++"
+        rf"|{NAME_CUE}\p{{Lu}}\p{{Ll}}++(?:[\x20-]\p{{Lu}}\p{{Ll}}++){{1,3}})",
+    ),
 }
 LISTED = (
     r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"
@@ -74,18 +86,26 @@ class SpanModel:
 
 
 def matches(text: Column, needed: str, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of ``(start, end, value)``, in code points.
+    """Leftmost non-overlapping matches as an array of ``(start, end, value, before)``, in code points.
 
-    Any match holds one of the characters ``needed``, if there are any.
+    ``before`` is the text just before the match. Any match holds one of the
+    characters ``needed``, if there are any.
     """
 
-    def append(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["between"])
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def locate(last: Column, piece: Column) -> Column:
+        start = last["end"] + F.length(piece["between"])
+        before = F.concat(last["tail"], piece["between"])
+        return F.struct(
+            start.alias("start"),
+            (start + F.length(piece["value"])).alias("end"),
+            piece["value"].alias("value"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(F.concat(before, piece["value"]), F.lit(CONTEXT_CHARS)).alias("tail"),
+        )
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    origin = F.struct(
+        F.lit(0).alias("start"), F.lit(0).alias("end"), *(F.lit("").alias(c) for c in ("value", "before", "tail"))
+    )
 
     def located(found: Column) -> Column:
         pieces = F.zip_with(
@@ -93,8 +113,9 @@ def matches(text: Column, needed: str, pattern: str) -> Column:
             found,
             lambda between, value: F.struct(between.alias("between"), value.alias("value")),
         )
-        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-        return F.when(F.size(found) > 0, F.aggregate(pieces, start, append, lambda s: s["found"])).otherwise(none)
+        return F.when(F.size(found) > 0, let(pieces, lambda p: running(p, origin, locate))).otherwise(
+            F.slice(F.array(origin), 1, 0)
+        )
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     if needed:
@@ -141,9 +162,7 @@ def strict_spans(text: Column) -> Column:
 
 
 def _span(kind: str, match: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"), match["value"].alias("value")
-    )
+    return F.struct(F.lit(kind).alias("kind"), *(match[c].alias(c) for c in ("start", "end", "value", "before")))
 
 
 def loose_spans(text: Column, strict: Column) -> Column:
@@ -152,20 +171,48 @@ def loose_spans(text: Column, strict: Column) -> Column:
     def of(kind: str) -> Column:
         return F.transform(matches(text, *LOOSE[kind]), lambda m: _span(kind, m))
 
-    return F.filter(
+    return let(
         F.concat(*map(of, LOOSE)),
-        lambda m: ~F.exists(strict, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
+        lambda loose: F.when((F.size(loose) > 0) & (F.size(strict) > 0), _apart(loose, strict)).otherwise(loose),
     )
 
 
-def _with_votes(text: Column, spans: Column, is_strict: bool) -> Column:
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, found in one pass from each side."""
+
+    def marked(array: Column, is_other: bool) -> Column:
+        return F.transform(
+            array, lambda s: F.struct(s["start"].alias("start"), F.lit(not is_other).alias("own"), s.alias("span"))
+        )
+
+    ordered = F.array_sort(F.concat(marked(spans, False), marked(others, True)))
+
+    def state(item: Column, edge: Column, free: Column) -> Column:
+        return F.struct(item["own"].alias("own"), item["span"].alias("span"), edge.alias("edge"), free.alias("free"))
+
+    def from_left(last: Column, item: Column) -> Column:
+        reach = F.when(item["own"], last["edge"]).otherwise(F.greatest(last["edge"], item["span"]["end"]))
+        return state(item, reach, item["span"]["start"] >= last["edge"])
+
+    def from_right(last: Column, item: Column) -> Column:
+        nearest = F.when(item["own"], last["edge"]).otherwise(item["span"]["start"])
+        return state(item, nearest, item["free"] & (item["span"]["end"] <= last["edge"]))
+
+    def first(items: Column, edge: int) -> Column:
+        return state(items[0], F.lit(edge), F.lit(True))
+
+    left = let(ordered, lambda items: running(items, first(items, 0), from_left))
+    both = let(F.reverse(left), lambda items: running(items, first(items, 2**31 - 1), from_right))
+    return F.transform(F.filter(F.reverse(both), lambda s: s["own"] & s["free"]), lambda s: s["span"])
+
+
+def _with_votes(spans: Column, is_strict: bool) -> Column:
     """Add each labeler's vote (1 for, 0 against, null if it abstains) and the traits the classifier sees."""
 
     def judge(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
+        before = span["before"]
         context = F.when(before.rlike(CUES_AGAINST), 0).when(before.rlike(CUES_FOR), 1)
-        listed = F.when(span["value"].rlike(LISTED), 1).when(span["kind"].isin("email", "name"), 0)
+        listed = F.when(span["value"].rlike(LISTED), 1).when(span["kind"] == "email", 0)
         count = F.length(_digits(span["value"]))
         varied = F.size(F.array_distinct(F.split(_digits(span["value"]), ""))) > 3
         form = F.lit(1) if is_strict else F.when((count > 0) & ~varied, 0)
@@ -200,8 +247,8 @@ def train(docs: DataFrame) -> SpanModel:
         .select(
             F.explode(
                 F.concat(
-                    _with_votes(text, F.col("strict"), is_strict=True),
-                    _with_votes(text, F.col("loose"), is_strict=False),
+                    _with_votes(F.col("strict"), is_strict=True),
+                    _with_votes(F.col("loose"), is_strict=False),
                 )
             ).alias("span")
         )
@@ -277,7 +324,7 @@ def find(docs: DataFrame, model: SpanModel, spans_col: str = "spans") -> DataFra
         added = let(
             loose_spans(text, strict),
             lambda loose: F.when(
-                F.size(loose) > 0, F.filter(_with_votes(text, loose, is_strict=False), likely)
+                F.size(loose) > 0, F.filter(_with_votes(loose, is_strict=False), likely)
             ),
         )
         found = F.concat(
@@ -295,29 +342,37 @@ def find(docs: DataFrame, model: SpanModel, spans_col: str = "spans") -> DataFra
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans become one."""
 
-    def replace(state: Column, span: Column) -> Column:
-        new = F.struct(
-            span["end"].alias("at"),
-            F.concat(
-                state["out"],
-                F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                F.lit("<"),
-                F.upper(span["kind"]),
-                F.lit(">"),
-            ).alias("out"),
+    def cut(last: Column, span: Column) -> Column:
+        apart = span["start"] >= last["end"]
+        return F.struct(
+            last["end"].alias("from"),
+            F.greatest(span["start"], last["end"]).alias("to"),
+            F.greatest(span["end"], last["end"]).alias("end"),
+            F.when(apart, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("").alias("mark"),
         )
-        wider = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] >= state["at"], new).otherwise(wider)
 
+    origin = F.struct(*(F.lit(0).alias(c) for c in ("from", "to", "end")), F.lit("").alias("mark"))
     ordered = F.array_sort(
         F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
-    whole = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        replace,
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
-    )
+
+    def joined(cuts: Column) -> Column:
+        # Finding a position takes time in proportion to it, so each block of cuts gets its own part of the text.
+        def block_text(block: Column) -> Column:
+            base = block[0]["from"]
+            part = F.substring(text, base + 1, F.element_at(block, -1)["to"] - base)
+            return let(part, lambda p: F.array_join(F.transform(
+                block, lambda c: F.concat(F.substring(p, c["from"] - base + 1, c["to"] - c["from"]), c["mark"])
+            ), ""))
+
+        blocks = F.transform(
+            F.sequence(F.lit(1), F.size(cuts), F.lit(BLOCK)), lambda at: let(F.slice(cuts, at, F.lit(BLOCK)), block_text)
+        )
+        return F.concat(
+            F.array_join(blocks, ""), F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text))
+        )
+
+    whole = let(let(ordered, lambda o: running(o, origin, cut)), joined)
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
