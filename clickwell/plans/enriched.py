@@ -1,6 +1,6 @@
 """Reports over enriched clicks: category activity, demographics and spikes.
 
-All start from ``batch_enrichment`` rows, so a click counts once per matching
+All count the rows of ``batch_enrichment``, so a click counts once per matching
 catalog row and visitor row, exactly as the enrichment emits them.
 """
 
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwell.functions.dates import click_timestamp
 from clickwell.functions.visitors import age_band, gender_code
-from clickwell.plans.enrichment import batch_enrichment
+from clickwell.plans.enrichment import enrichment_counts
+from clickwell.plans.facts import click_facts
 from clickwell.plans.oracle_sql import (
     AGE_BAND_SQL,
     CATALOG_CTE,
@@ -27,20 +27,11 @@ from clickwell.session import work_dir
 _ENRICHED = with_ctes(CLICKS_CTE, CATALOG_CTE, VISITORS_CTE, ENRICHED_CTE)
 
 
-def enriched_facts(enriched: DataFrame) -> DataFrame:
-    """Enriched rows with a parsed UTC time ``t``, ``day`` and ``hour``; unparseable times left out."""
-    return (
-        enriched.withColumn("t", click_timestamp("clickTime"))
-        .where(F.col("t").isNotNull())
-        .withColumn("day", F.to_date("t"))
-        .withColumn("hour", F.date_trunc("hour", "t"))
-    )
-
-
-def category_views_hourly(enriched: DataFrame) -> DataFrame:
+def category_views_hourly(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour and category: enriched views and distinct visitor ids (``''`` not counted)."""
-    return enriched_facts(enriched).groupBy("hour", "category").agg(
-        F.count(F.lit(1)).alias("views"),
+    hours = click_facts(clicks).select("hour", "productUrl", "swId")
+    return enrichment_counts(hours, products, users.select("uId")).groupBy("hour", "category").agg(
+        F.sum("views").alias("views"),
         F.count_distinct(F.when(F.col("uId") != "", F.col("uId"))).alias("visitors"),
     )
 
@@ -50,14 +41,13 @@ SELECT hour, category, count(*) AS views, count(DISTINCT CASE WHEN uId <> '' THE
 FROM enriched_facts GROUP BY 1, 2"""
 
 
-def demographics_cube(enriched: DataFrame) -> DataFrame:
+def demographics_cube(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Views by category, gender and age band with every subtotal (NULL means all values)."""
-    facts = enriched_facts(enriched).select(
-        "category", gender_code("gender_cd").alias("gender"), age_band("age").alias("age_band")
-    )
-    # The cube copies its rows once per subtotal, so it gets counts, not clicks.
-    counts = facts.groupBy("category", "gender", "age_band").count()
-    return counts.cube("category", "gender", "age_band").agg(F.sum("count").alias("views"))
+    people = users.select("uId", gender_code("gender_cd").alias("gender"), age_band("age").alias("age_band"))
+    counts = enrichment_counts(click_facts(clicks).select("productUrl", "swId"), products, people)
+    # The cube copies its rows once per subtotal, so it gets few.
+    counts = counts.groupBy("category", "gender", "age_band").agg(F.sum("views").alias("views"))
+    return counts.cube("category", "gender", "age_band").agg(F.sum("views").alias("views"))
 
 
 DEMOGRAPHICS_CUBE_SQL = _ENRICHED + f"""
@@ -66,12 +56,13 @@ SELECT category, gender, age_band, count(*) AS views FROM (
 GROUP BY CUBE (category, gender, age_band)"""
 
 
-def category_views_by_country(enriched: DataFrame) -> DataFrame:
+def category_views_by_country(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Per country (trimmed, lower-cased) and category: views and share of the country's views."""
+    countries = clicks.select(F.lower(F.trim("country")).alias("country"), "productUrl", "swId")
     per_cell = (
-        enriched.withColumn("country", F.lower(F.trim("country")))
+        enrichment_counts(countries, products, users.select("uId"))
         .groupBy("country", "category")
-        .agg(F.count(F.lit(1)).alias("views"))
+        .agg(F.sum("views").alias("views"))
     )
     # One row per category of a country after the aggregate: a small window.
     return per_cell.withColumn(
@@ -84,27 +75,36 @@ SELECT country, category, views, views / sum(views) OVER (PARTITION BY country)
 FROM (SELECT lower(trim(country)) AS country, category, count(*) AS views FROM enriched GROUP BY 1, 2)"""
 
 
-def approx_visitors_by_category(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_visitors_by_category(
+    clicks: DataFrame, products: DataFrame, users: DataFrame, rsd: float = 0.01
+) -> DataFrame:
     """Per category: distinct non-empty visitor ids, estimated with HyperLogLog++."""
     return (
-        enriched.where(F.col("uId") != "")
+        enrichment_counts(clicks.select("productUrl", "swId"), products, users.select("uId"))
+        .where(F.col("uId") != "")
         .groupBy("category")
         .agg(F.approx_count_distinct("uId", rsd).cast("double").alias("visitors"))
     )
 
 
-def approx_age_quantiles_by_category(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per category: quartiles of visitor age over enriched views (a visitor weighs by views)."""
+def approx_age_quantiles_by_category(clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """Per category: quartiles of visitor age over enriched views (a visitor weighs by views).
+
+    A quartile is the smallest age up to which that share of the views lies.
+    """
+    aged = users.where(F.col("age").isNotNull()).select("uId", "age")
+    views = (
+        enrichment_counts(clicks.select("productUrl", "swId"), products, aged)
+        .groupBy("category", "age")
+        .agg(F.sum("views").alias("views"))
+    )
+    # One row per age of a category: small windows.
+    category = Window.partitionBy("category")
+    share = F.sum("views").over(category.orderBy("age")) / F.sum("views").over(category)
     return (
-        enriched.where(F.col("age").isNotNull())
+        views.withColumn("share", share)
         .groupBy("category")
-        .agg(F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy).alias("q"))
-        .select(
-            "category",
-            F.col("q")[0].cast("int").alias("p25"),
-            F.col("q")[1].cast("int").alias("p50"),
-            F.col("q")[2].cast("int").alias("p75"),
-        )
+        .agg(*(F.min(F.when(F.col("share") >= q / 100, F.col("age"))).alias(f"p{q}") for q in (25, 50, 75)))
     )
 
 
@@ -147,39 +147,39 @@ SELECT hour, category, views, baseline FROM based
 WHERE hour >= (SELECT min(hour) FROM hourly) + INTERVAL 24 HOUR AND views >= 20 AND views >= 3 * baseline"""
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, tables_dir)
-    return batch_enrichment(t.clicks(), t.catalog(), t.visitors())
+    return t.clicks(), t.catalog(), t.visitors()
 
 
 def category_views_hourly_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and category: enriched views and distinct visitor ids (``''`` not counted), over the input tables in ``tables_dir``."""
-    return category_views_hourly(_enriched(spark, tables_dir))
+    return category_views_hourly(*_inputs(spark, tables_dir))
 
 
 def demographics_cube_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views by category, gender and age band with every subtotal (NULL means all values), over the input tables in ``tables_dir``."""
-    return demographics_cube(_enriched(spark, tables_dir))
+    return demographics_cube(*_inputs(spark, tables_dir))
 
 
 def category_views_by_country_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country (trimmed, lower-cased) and category: views and share of the country's views, over the input tables in ``tables_dir``."""
-    return category_views_by_country(_enriched(spark, tables_dir))
+    return category_views_by_country(*_inputs(spark, tables_dir))
 
 
 def approx_visitors_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: distinct non-empty visitor ids, estimated with HyperLogLog++, over the input tables in ``tables_dir``."""
-    return approx_visitors_by_category(_enriched(spark, tables_dir))
+    return approx_visitors_by_category(*_inputs(spark, tables_dir))
 
 
 def approx_age_quantiles_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: quartiles of visitor age over enriched views (a visitor weighs by views), over the input tables in ``tables_dir``."""
-    return approx_age_quantiles_by_category(_enriched(spark, tables_dir))
+    return approx_age_quantiles_by_category(*_inputs(spark, tables_dir))
 
 
 def traffic_spike_alerts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a category's views reach ``ratio`` times its trailing average, over the input tables in ``tables_dir``."""
-    hourly = category_views_hourly(_enriched(spark, tables_dir)).select("hour", "category", "views")
+    hourly = category_views_hourly(*_inputs(spark, tables_dir)).select("hour", "category", "views")
     # The alerts read the small hourly table twice; stored, it costs one scan of the log.
     work_dir(spark)
     return traffic_spike_alerts(hourly.checkpoint())
