@@ -38,5 +38,12 @@ def test_views_by_country(inputs):
     ]
 
 
+def test_cube(inputs):
+    rows = {tuple(r)[:3]: r.views for r in enriched.demographics_cube(*inputs).collect()}
+    assert rows[None, None, None] == 2 * COPIES**2 + 2
+    assert rows["tents", "U", "25-34"] == 2 * COPIES**2
+    assert rows["tents", "F", "35-44"] == rows[None, "F", None] == 2
+
+
 def test_age_quartiles(inputs):
     assert [tuple(r) for r in enriched.approx_age_quantiles_by_category(*inputs).collect()] == [("tents", 31, 32, 33)]
