@@ -45,5 +45,10 @@ def test_cube(inputs):
     assert rows["tents", "F", "35-44"] == rows[None, "F", None] == 2
 
 
+def test_views_by_hour(inputs):
+    rows = enriched.category_views_hourly(*inputs).collect()
+    assert [(r.hour.hour, r.category, r.views, r.visitors) for r in rows] == [(10, "tents", 2 * COPIES**2 + 2, 1)]
+
+
 def test_age_quartiles(inputs):
     assert [tuple(r) for r in enriched.approx_age_quantiles_by_category(*inputs).collect()] == [("tents", 31, 32, 33)]
