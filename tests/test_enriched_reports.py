@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickwell.plans import enriched
+from clickwell.plans import enriched, ml
 from clickwell.plans.enrichment import enrichment_counts
 
 COPIES = 100_000
@@ -52,3 +53,11 @@ def test_views_by_hour(inputs):
 
 def test_age_quartiles(inputs):
     assert [tuple(r) for r in enriched.approx_age_quantiles_by_category(*inputs).collect()] == [("tents", 31, 32, 33)]
+
+
+def test_models_do_not_read_the_log_again(spark, inputs, tmp_path):
+    clicks, products, _ = inputs
+    clicks.where("swId <> ''").withColumn("sessionId", F.lit("s")).write.parquet(f"{tmp_path}/clicks")
+    features, categories = ml.visitor_features(spark.read.parquet(f"{tmp_path}/clicks"), products)
+    assert categories == ["boats", "tents"]
+    assert features.count() == 1 and features.inputFiles() == []
