@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.operators.graph import min_label_components
+from clickwell.operators.joins import bounded_broadcast
 from clickwell.plans.facts import click_facts
 from clickwell.plans.oracle_sql import CLICKS_CTE, with_ctes
 from clickwell.plans.tables import Tables
@@ -92,10 +93,11 @@ def write_profile(profile: DataFrame, path: str) -> int:
 class ProfileStore:
     """A visitor profile table kept up to date by merging one file date of clicks at a time.
 
-    Beside the profile it stores the mergeable state that the profile is
-    computed from (see ``profile_state``). A merge adds one date to the state
-    and writes both anew; only then is the new version recorded, together with
-    its date. So a merge that fails at any point changes nothing and can be
+    Beside the profile it stores what each date added to the mergeable state
+    that the profile is computed from (see ``profile_state``). A merge stores the
+    state of its date, computes the rows of the visitors seen on it from all that
+    is known of them, and keeps the other rows. Only then is the new version
+    recorded, together with its date. So a merge that fails at any point changes nothing and can be
     repeated, and merging a recorded date again is a no-op. Once every date is
     merged, in any order, the profile equals ``visitor_profile`` over all
     clicks at once.
@@ -116,16 +118,19 @@ class ProfileStore:
 
         Returns False, changing nothing, when that date is merged already.
         """
-        merged = self.merged_dates()
-        if date in merged:
+        if date in self.merged_dates():
             return False
-        state = profile_state(clicks)
-        if merged:
-            state = merge_state(read_current(self.spark, self.root, "state").unionByName(state))
+        known = [v["folder"] for v in versions(self.spark, self.root)]
         folder = new_folder()
-        state.write.parquet(f"{self.root}/{folder}/state")
-        stored = self.spark.read.parquet(f"{self.root}/{folder}/state")
-        profile_from_state(stored).write.parquet(f"{self.root}/{folder}/profile")
+        profile_state(clicks).write.parquet(f"{self.root}/{folder}/added")
+        added = self.spark.read.parquet(f"{self.root}/{folder}/added")
+        seen = bounded_broadcast(added.select("visitor").distinct())
+        history = self.spark.read.parquet(*(f"{self.root}/{f}/added" for f in [*known, folder]))
+        # Dealt by visitor, the rows are shuffled once for both aggregates.
+        profile = profile_from_state(merge_state(history.join(seen, "visitor", "left_semi").repartition("visitor")))
+        if known:
+            profile = profile.unionByName(self.profile().join(seen, "visitor", "left_anti"))
+        profile.write.parquet(f"{self.root}/{folder}/profile")
         record_version(self.spark, self.root, folder, note=date.isoformat())
         return True
 

@@ -129,6 +129,17 @@ def test_a_profile_merge_that_fails_midway_can_be_repeated(spark, monkeypatch):
     assert sorted(tuple(r) for r in store.profile().collect()) == expected
 
 
+def test_a_profile_merge_stores_only_what_its_date_adds(spark):
+    root = tempfile.mkdtemp(prefix="profile-")
+    store = ProfileStore(spark, root)
+    for day, visitor in ((1, "ANN"), (2, "BOB")):
+        line = click_line(clickTime=f"2025-11-0{day} 10:00:00", sessionId="s", productUrl="/a", swId=visitor)
+        store.merge(parse_clicks(line_df(spark, [line])), dt.date(2025, 11, day))
+    # A product, a session and a day for each visitor.
+    assert spark.read.parquet(f"{root}/data/*/added").count() == 6
+    assert sorted(r.visitor for r in store.profile().collect()) == ["ANN", "BOB"]
+
+
 def test_dedup_latest_table_is_replaced(spark):
     lines = line_df(spark, USER_LINES + ["U1\t09-Apr-84\tM", "u1\t\tF"])
     users = visitor_dimension(lines, as_of=AS_OF, keep=("file_name", "line_no"))
