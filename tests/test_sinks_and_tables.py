@@ -47,6 +47,15 @@ def test_bulk_documents_round_trip(spark):
     assert first["age"] == 39 and first["col_178"] == " x "
 
 
+def test_bulk_files_take_little_room(spark):
+    path = tempfile.mkdtemp(prefix="bulk-") + "/out"
+    docs = batch_index_documents(_enriched(spark).limit(1).crossJoin(spark.range(200)).drop("id").coalesce(1))
+    write_bulk_files(docs, path)
+    text = docs.selectExpr("sum(length(action) + length(document))").first()[0]
+    assert sum(f.stat().st_size for f in os.scandir(path)) < text / 10
+    assert read_bulk_files(spark, path).count() == 200
+
+
 def test_compaction_keeps_every_line(spark):
     root = tempfile.mkdtemp(prefix="compact-")
     src, dst = os.path.join(root, "src"), os.path.join(root, "dst")
