@@ -56,6 +56,14 @@ def test_bulk_files_take_little_room(spark):
     assert read_bulk_files(spark, path).count() == 200
 
 
+def test_a_compacted_file_takes_little_room(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    spark.range(2000).selectExpr("repeat('name ', 100) AS value").write.text(f"{root}/src")
+    assert compact_json(spark, f"{root}/src", f"{root}/dst").count() == 2000
+    sizes = [f.stat().st_size for f in os.scandir(f"{root}/dst") if f.name.startswith("part-")]
+    assert len(sizes) == 1 and sizes[0] < 100_000
+
+
 def test_compaction_keeps_every_line(spark):
     root = tempfile.mkdtemp(prefix="compact-")
     src, dst = os.path.join(root, "src"), os.path.join(root, "dst")
