@@ -14,6 +14,8 @@ from clickwell.plans.tables import Tables
 from clickwell.session import work_dir
 
 PATH_SCHEMA = "path array<string>, sessions long, share double"
+#: Paths of sessions that one task grows at a time.
+ROWS_PER_TASK = 100_000
 
 
 def category_paths(
@@ -26,10 +28,11 @@ def category_paths(
     A path is listed if at least ``min_sessions`` sessions follow it, and at
     least ``min_share`` of all sessions with a category view.
 
-    Paths grow by one category at a time, and only frequent ones grow further:
-    no path is followed more often than its beginning. Of each session and path
-    only the earliest time at which the session completes the path is kept, as
-    whatever can follow a later completion can follow that one too.
+    Paths grow by one category at a time. No path is followed more often than
+    its beginning or its end, so only frequent paths grow, and only by categories
+    that follow their end on a frequent path. Of each session and path only the
+    earliest time at which the session completes the path is kept, as whatever
+    can follow a later completion can follow that one too.
     """
     work_dir(clicks.sparkSession)
     products = bounded_broadcast(catalog.select("url", "category").distinct())
@@ -44,16 +47,8 @@ def category_paths(
     completed = views.groupBy("sessionId", F.array("category").alias("path")).agg(F.min("t").alias("done"))
     frequent = []
     while True:
-        longer = (
-            completed.join(views, "sessionId")
-            .where((F.col("t") > F.col("done")) & (F.col("category") != F.element_at("path", -1)))
-            .groupBy("sessionId", "path", "category")
-            .agg(F.min("t").alias("done"))
-            .select("sessionId", F.concat("path", F.array("category")).alias("path"), "done")
-            .checkpoint()
-        )
         followed = (
-            longer.groupBy("path")
+            completed.groupBy("path")
             .agg(F.count(F.lit(1)).alias("sessions"))
             .withColumn("share", F.col("sessions") / F.lit(total))
             .where((F.col("sessions") >= min_sessions) & (F.col("share") >= min_share))
@@ -62,8 +57,39 @@ def category_paths(
         if followed.isEmpty():
             break
         frequent.append(followed)
-        completed = longer.join(followed, "path", "left_semi")
-    return reduce(DataFrame.unionByName, frequent, clicks.sparkSession.createDataFrame([], PATH_SCHEMA))
+        completed = _longer_paths(completed, followed, views).checkpoint()
+    # The first paths are single categories.
+    return reduce(DataFrame.unionByName, frequent[1:], clicks.sparkSession.createDataFrame([], PATH_SCHEMA))
+
+
+def _longer_paths(completed: DataFrame, followed: DataFrame, views: DataFrame) -> DataFrame:
+    """The ``completed`` paths that are in ``followed``, each grown by one category: ``sessionId, path, done``."""
+    # Tasks are cut by rows: what a row needs in memory is many times its size in a shuffle.
+    rows = followed.agg(F.sum("sessions")).first()[0]
+    tasks = max(completed.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+    return (
+        completed.join(bounded_broadcast(_next_categories(followed)), "path")
+        .repartition(tasks, "sessionId")
+        .join(views.repartition(tasks, "sessionId"), "sessionId")
+        .where((F.col("t") > F.col("done")) & F.array_contains("next", F.col("category")))
+        .groupBy("sessionId", "path", "category")
+        .agg(F.min("t").alias("done"))
+        .select("sessionId", F.concat("path", F.array("category")).alias("path"), "done")
+    )
+
+
+def _next_categories(followed: DataFrame) -> DataFrame:
+    """``path, next``: the categories by which each path may grow, for frequent paths of one length."""
+    begun = followed.select("path", F.expr("slice(path, 2, size(path) - 1)").alias("shared"))
+    ended = followed.select(
+        F.expr("slice(path, 1, size(path) - 1)").alias("shared"), F.element_at("path", -1).alias("category")
+    )
+    return (
+        begun.join(ended, "shared")
+        .where(F.element_at("path", -1) != F.col("category"))
+        .groupBy("path")
+        .agg(F.collect_set("category").alias("next"))
+    )
 
 
 CATEGORY_PATHS_SQL = with_ctes(CLICKS_CTE, CATALOG_CTE).replace("WITH", "WITH RECURSIVE", 1) + """

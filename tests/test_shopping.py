@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import click_line, line_df
 from clickwell.functions.urls import decoded_parameter, plain_url, search_term
+from clickwell.plans import paths
 from clickwell.plans.paths import category_paths
 from clickwell.plans.products import product_url_repair
 from clickwell.plans.profile import click_field_profile
@@ -88,6 +89,20 @@ def test_category_paths_equal_a_search_of_every_session(spark):
     assert max(map(len, expected)) > 2
 
 
+def test_more_sessions_on_a_path_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(paths, "ROWS_PER_TASK", 4)
+    minute = lambda n: f"timestamp '2025-11-03 10:00:00' + make_interval(0, 0, 0, 0, 0, {n})"
+    sessions = spark.range(200).selectExpr("string(id) AS sessionId")
+    views = sessions.selectExpr("sessionId", f"{minute(1)} AS t", "'a' AS category").union(
+        sessions.selectExpr("sessionId", f"{minute(2)} AS t", "'b' AS category")
+    )
+    completed = views.selectExpr("sessionId", "array(category) AS path", "t AS done")
+    followed = completed.groupBy("path").count().withColumnRenamed("count", "sessions")
+    longer = paths._longer_paths(completed, followed, views)
+    assert longer.rdd.getNumPartitions() >= 400 / 4
+    assert {tuple(r.path) for r in longer.collect()} == {("a", "b")} and longer.count() == 200
+
+
 def test_no_category_paths(spark):
     assert category_paths(clicks_of(spark, [("s", 1, f"{SHOP}/a")]), catalog_of(spark, f"{SHOP}/a\ta")).collect() == []
 
