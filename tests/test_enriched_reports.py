@@ -61,3 +61,17 @@ def test_models_do_not_read_the_log_again(spark, inputs, tmp_path):
     features, categories = ml.visitor_features(spark.read.parquet(f"{tmp_path}/clicks"), products)
     assert categories == ["boats", "tents"]
     assert features.count() == 1 and features.inputFiles() == []
+
+
+def test_visitor_features_read_each_click_once(spark, inputs):
+    clicks, products, _ = inputs
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    known = clicks.where("swId <> ''").withColumn("sessionId", F.lit("s"))
+    ml.visitor_features(known.mapInPandas(counted, known.schema), products)
+    assert read.value == known.count() > 0
