@@ -214,7 +214,9 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             break
         large = bounded_broadcast(large)
         links.append(_compare_small_nodes(members.join(large, "node", "left_anti"), least))
-        found = _branch_large_nodes(members.join(large, "node", "left_semi"), near, core).checkpoint()
+        # Stored, because centres and branching both read them.
+        in_large = members.join(large, "node", "left_semi").checkpoint()
+        found = _branch_large_nodes(in_large, near, core).checkpoint()
         links.append(found.where("sketch IS NULL").select(F.col("node").alias("left"), F.col("set_id").alias("right")))
         members = found.where("sketch IS NOT NULL")
     joined = links[0]

@@ -83,23 +83,52 @@ def pagerank(
     return result
 
 
+def merge_neighbours(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Merge every node into the smallest of itself and its neighbours.
+
+    Returns ``node, into`` for all nodes with an edge to another node, and the
+    distinct links ``node, other`` that are left between merged nodes, in both
+    directions. Nodes are connected if and only if those they merged into are,
+    and the smallest node of a component stays. Nodes that share many
+    neighbours keep few of their links.
+    """
+    pairs = (
+        edges.where(F.col(left) != F.col(right))
+        .select(F.least(left, right).alias("low"), F.greatest(left, right).alias("high"))
+        .distinct()
+        .checkpoint()
+    )
+    merged = (
+        pairs.select("low", F.explode(F.array("low", "high")).alias("node"))
+        .groupBy("node")
+        .agg(F.min("low").alias("into"))
+        .checkpoint()
+    )
+    ends = (
+        pairs.join(merged.select(F.col("node").alias("low"), F.col("into").alias("node")), "low")
+        .join(merged.select(F.col("node").alias("high"), F.col("into").alias("other")), "high")
+        .select("node", "other")
+        .where("node <> other")
+    )
+    both = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+    return merged, ends.select(F.inline(both)).distinct().checkpoint()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of an undirected graph, labelled by their smallest node.
 
-    Every node points to a smaller node of its component. In each round a node
-    takes the smallest label two steps up that it or a neighbour has, and
-    passes a neighbour's smaller label on to the node it pointed to, so whole
-    trees merge at once and long chains need few rounds. Rounds go on until no
-    label changes. Labels are combined in every task before they are shuffled,
-    so a node with very many neighbours costs no more than its edges. Edges
-    with a null end are left out. Returns ``node, component`` for nodes with an
-    edge to another node.
+    Neighbours are merged once, so that dense groups do not carry all their
+    links through every round. Then every node points to a smaller node of its
+    component. In each round a node takes the smallest label two steps up that
+    it or a neighbour has, and passes a neighbour's smaller label on to the node
+    it pointed to, so whole trees merge at once and long chains need few rounds.
+    Rounds go on until no label changes. Labels are combined in every task
+    before they are shuffled, so a node with very many neighbours costs no more
+    than its edges. Edges with a null end are left out. Returns ``node,
+    component`` for nodes with an edge to another node.
     """
     work_dir(edges.sparkSession)
-    ends = edges.select(F.col(left).alias("node"), F.col(right).alias("other")).where("node <> other")
-    links = ends.unionByName(
-        ends.select(F.col("other").alias("node"), F.col("node").alias("other"))
-    ).distinct().checkpoint()
+    merged, links = merge_neighbours(edges, left, right)
     labels = links.groupBy("node").agg(F.min(F.least("node", "other")).alias("label")).checkpoint()
     while True:
         raised = labels.join(
@@ -127,7 +156,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         )
         labels = updated.select("node", "label")
         if updated.where("label <> before").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+            break
+    found = labels.select(F.col("node").alias("into"), F.col("label").alias("component"))
+    named = merged.join(found, "into", "left")
+    return named.select("node", F.coalesce("component", "into").alias("component")).checkpoint()
 
 
 def min_label_components(edges: DataFrame, left: str, right: str) -> DataFrame:

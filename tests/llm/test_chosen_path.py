@@ -63,6 +63,20 @@ def test_large_nodes_and_groups_of_several_blocks_lose_no_link(spark, edited_tex
     assert found(docs) == brute_force(edited_texts, 3, 85)
 
 
+def test_members_of_large_nodes_are_picked_once(spark, edited_texts, monkeypatch):
+    plans, branch = [], chosen_path._branch_large_nodes
+
+    def watched(members, *limits):
+        plans.append(members._jdf.queryExecution().executedPlan().toString())
+        return branch(members, *limits)
+
+    monkeypatch.setattr(chosen_path, "SMALL_NODE", 8)
+    monkeypatch.setattr(chosen_path, "_branch_large_nodes", watched)
+    chosen_path.near_duplicates(spark.createDataFrame(list(edited_texts.items()), "doc_id long, text string"), 3, 85)
+    # They are read several times, so they must be stored rows and no join to repeat.
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_odd_texts(spark, odd_docs):
     texts = {r.doc_id: r.text for r in odd_docs.select("doc_id", "text").collect()}
     assert found(odd_docs) == brute_force(texts, 3, 85)

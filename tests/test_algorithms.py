@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import click_line, line_df
-from clickwell.operators.graph import min_label_components, pagerank
+from clickwell.operators.graph import connected_components, merge_neighbours, min_label_components, pagerank
 from clickwell.operators.sessionize import sessionize
 from clickwell.operators.sketches import heavy_hitters
 from clickwell.plans.ml import category_recommendations, gender_prediction, visitor_segments
@@ -93,6 +93,19 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_dense_groups_leave_few_links_for_the_rounds(spark):
+    # Two groups in which 200 nodes are linked with each of 8 hubs, a bridge between them, a chain and a null end.
+    links = [(first + node, first + 500 + hub) for first in (0, 1000) for node in range(200) for hub in range(8)]
+    chain = [(i, i + 1) for i in range(3000, 3020)]
+    df = spark.createDataFrame([*links, (1199, 199), *chain, (5000, None), (5001, 5001)], "a long, b long")
+    merged, left_over = merge_neighbours(df, "a", "b")
+    assert merged.count() == 2 * 208 + 21
+    # About one link a node, in both directions, instead of eight.
+    assert left_over.count() <= 2 * merged.count()
+    got = {r["node"]: r["component"] for r in connected_components(df, "a", "b").collect()}
+    assert got == {node: 0 for pair in links for node in pair} | {i: 3000 for i in range(3000, 3021)}
+
+
 def test_sessionize_matches_sorted_scan(spark):
     rng = random.Random(5)
     t0 = dt.datetime(2025, 11, 1, 22, 0, 0)
